@@ -1,0 +1,24 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a join ships whole to every task.  Dimension
+# tables (products, customer profiles) are projected to the few join and
+# output columns first, so a row is on the order of 100 bytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join only when it is proven small.
+
+    The row count is measured (a cheap scan of the already-projected side),
+    so the broadcast never grows with the data past ``max_rows``.  Above the
+    bound the side is returned unchanged and Spark plans a shuffle join, where
+    adaptive execution still splits skewed partitions of the other side.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
