@@ -55,14 +55,14 @@ def member_text(parsed: str | Column, member: str) -> Column:
 def has_member(parsed: str | Column, member: str) -> Column:
     """True when the object has the member at top level, even as JSON null."""
     return F.coalesce(
-        F.variant_get(_col(parsed), _path(member)).isNotNull(), F.lit(False)
+        F.try_variant_get(_col(parsed), _path(member), "variant").isNotNull(), F.lit(False)
     )
 
 
 def member_is_null(parsed: str | Column, member: str) -> Column:
     """True when the member is present with the JSON value null."""
     return F.coalesce(
-        F.is_variant_null(F.variant_get(_col(parsed), _path(member))), F.lit(False)
+        F.is_variant_null(F.try_variant_get(_col(parsed), _path(member), "variant")), F.lit(False)
     )
 
 
