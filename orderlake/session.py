@@ -16,6 +16,12 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No broadcast from file-size estimates (compressed Parquet understates
+    # memory size).  Sides are broadcast either after their row count is
+    # measured (operators.joins.bounded_broadcast) or by adaptive execution
+    # from the measured size of a finished shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
