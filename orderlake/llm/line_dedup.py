@@ -108,7 +108,7 @@ def _looked_up(line: Column, length: Column, max_edits: int) -> list[Column]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, at, line, id, length)`` for every line that has a word."""
-    cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    cut = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return cut.where(F.col("line").rlike(WORD_CHARACTER)).select(
         "doc_id", "at", "line", F.xxhash64("line").alias("id"), F.char_length("line").alias("length")
     )
@@ -122,8 +122,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
     ``doc_id``, and there the topmost.  A line of at least ``min_characters``
     is also removed, wherever it stands, if a line within ``max_edits`` edits
     first appeared before it.  Lines without a word always stay.  NULL and
-    empty texts lose nothing.  Lines count as equal if a 64-bit hash and the
-    length agree.
+    empty texts lose nothing, and rows without a ``doc_id`` take no part.  Lines
+    count as equal if a 64-bit hash and the length agree.
     """
     lines = _lines(docs)
     counts = [F.char_length("line") - F.char_length(F.regexp_replace("line", c, "")) for c in LETTER_CLASSES]
@@ -179,7 +179,7 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_char
     out of ``text``.
 
     A document that loses every line keeps its row with an empty text.
-    Repeated rows lose the same lines, their first copy's included.
+    Repeated rows keep and lose the same lines.
     """
     removed = repeated_lines(docs, max_edits, min_characters)
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
