@@ -58,12 +58,12 @@ PLAIN = [
 NONE = "none"
 BUCKETS = 1 << 16
 # Corpus paragraphs among the training examples, at most.
-SAMPLE_PARAGRAPHS = 3_000
+SAMPLE_PARAGRAPHS = 1_000
 # Training copies of each template, each with some words left out or replaced.
 VARIANTS = 40
 MIN_PRECISION = 0.99
 MIN_SIMILARITY = 0.6
-STEPS, RATE, DECAY = 300, 2.0, 1e-5
+STEPS, RATE, DECAY = 100, 4.0, 1e-5
 
 
 def _pairs(words: list[bytes]) -> list[bytes]:
