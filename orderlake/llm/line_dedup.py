@@ -25,6 +25,8 @@ MIN_CHARACTERS = 20
 # with a larger difference are never a pair.
 LETTER_CLASSES = ("[aeiou]", "[nrst]", "[dhl]")
 CLASS_BITS = 21
+# Pieces compared before the edit distance is computed.
+PIECES = 16
 
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
@@ -73,6 +75,21 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     ).otherwise(F.expr("true") & (F.call_function("getbit", any_row, (gap + max_edits).cast("int")) == 1))
 
 
+def _pieces_agree(left: Column, right: Column, max_edits: int) -> Column:
+    """Whether all but ``max_edits`` of the left text's pieces stand in the
+    right text at most that many places away, as they must within that many
+    edits.  Costs little next to the edit distance."""
+    length, places = F.char_length(left), range(-max_edits, max_edits + 1)
+    agreeing = F.lit(0)
+    for i in range(PIECES):
+        start, end = (F.floor(length * k / PIECES).cast("int") for k in (i, i + 1))
+        piece = F.substring(left, start + 1, end - start)
+        # A place before the text's beginning would count from its end.
+        near = [(start + s >= 0) & (piece == F.substring(right, start + 1 + s, end - start)) for s in places]
+        agreeing = agreeing + reduce(Column.__or__, near).cast("int")
+    return agreeing >= PIECES - max_edits
+
+
 def _segments(length: Column, max_edits: int) -> list[tuple[Column, Column]]:
     """Start (from 0) and length of each segment of a line of ``length``."""
     parts = max_edits + 1
@@ -169,7 +186,9 @@ def _late_variants(lines: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
         texts.select(F.col("id").alias("b_id"), F.col("line").alias("b_line")), F.col("b.id") == F.col("b_id")
     )
     later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
-    return both.where(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select(later.alias("x")).select(
+    texts = F.col("a_line"), F.col("b_line")
+    near = F.when(_pieces_agree(*texts, max_edits), within_edits(*texts, max_edits)).otherwise(False)
+    return both.where(near).select(later.alias("x")).select(
         "x.id", "x.length"
     ).distinct()
 
