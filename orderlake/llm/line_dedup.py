@@ -140,7 +140,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
     is also removed, wherever it stands, if a line within ``max_edits`` edits
     first appeared before it.  Lines without a word always stay.  NULL and
     empty texts lose nothing, and rows without a ``doc_id`` take no part.  Lines
-    count as equal if a 64-bit hash and the length agree.
+    count as equal if a 64-bit hash and the length agree.  A ``doc_id`` is taken
+    to name one text, though its row may be repeated.
     """
     lines = _lines(docs)
     counts = [F.char_length("line") - F.char_length(F.regexp_replace("line", c, "")) for c in LETTER_CLASSES]
@@ -155,10 +156,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
         "lines",
     )
     late = _late_variants(lines, distinct, max_edits).withColumn("variant", F.lit(True))
-    removable = distinct.join(late, ["id", "length"], "left").where("n > 1 OR variant").select(
-        "id", "length", "first", "variant"
-    )
-    kept = (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))) & (F.col("first.at") == F.col("at")) & F.col("variant").isNull()
+    removable = distinct.select("id", "length", "n", "first.*").join(late, ["doc_id", "at"], "left").where(
+        "n > 1 OR variant"
+    ).select("id", "length", F.struct("doc_id", "at").alias("first"), "variant")
+    kept = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.at") == F.col("at")) & F.col("variant").isNull()
     return (
         lines.select("doc_id", "at", "id", "length").join(removable, ["id", "length"]).where(~kept)
         .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("removed"))
@@ -166,31 +167,40 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
 
 
 def _late_variants(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """``(id, length)`` of lines with a verified variant that came before."""
-    side = lambda keys, name: distinct.where("filed IS NOT NULL").select(
-        F.struct("id", "length", "first", "letters").alias(name), F.explode(keys).alias("key")
-    )
-    a, b = side(F.array_distinct(F.concat("filed", "looked_up")), "a"), side("filed", "b")
-    classes = [F.shiftright(F.col(f"{s}.letters"), CLASS_BITS * k).bitwiseAND((1 << CLASS_BITS) - 1) for k in range(len(LETTER_CLASSES)) for s in "ab"]
-    alike = reduce(Column.__and__, [F.abs(x - y) <= max_edits for x, y in zip(classes[::2], classes[1::2])])
+    """``(doc_id, at)`` of first appearances of lines that have a verified
+    variant which came before.
+
+    A line goes by the place of its first appearance, which takes less room in
+    the join than its hash.
+    """
+
+    def side(keys: Column, name: str) -> DataFrame:
+        return distinct.where("filed IS NOT NULL").select(
+            F.explode(keys).alias("key"), F.col("first.doc_id").alias(f"{name}_doc"), F.col("first.at").alias(f"{name}_at"),
+            F.col("length").alias(f"{name}_length"), F.col("letters").alias(f"{name}_letters"),
+        )
+
+    count = lambda name, k: F.shiftright(F.col(f"{name}_letters"), CLASS_BITS * k).bitwiseAND(F.lit((1 << CLASS_BITS) - 1))
+    alike = reduce(Column.__and__, [F.abs(count("a", k) - count("b", k)) <= max_edits for k in range(len(LETTER_CLASSES))])
+    a_later = (F.col("a_doc") > F.col("b_doc")) | ((F.col("a_doc") == F.col("b_doc")) & (F.col("a_at") > F.col("b_at")))
     # Lines of one length find each other from both sides; one is enough.
-    once = (F.col("a.length") > F.col("b.length")) | (F.col("a.id") > F.col("b.id"))
+    once = (F.col("a_length") > F.col("b_length")) | ((F.col("a_length") == F.col("b_length")) & a_later)
     pairs = stored(
-        a.join(b, (a["key"] == b["key"]) & (F.col("a.id") != F.col("b.id")) & (F.col("a.length") >= F.col("b.length")) & once & alike)
-        .select("a", "b").distinct(),
+        side(F.array_distinct(F.concat("filed", "looked_up")), "a").join(side(F.col("filed"), "b"), "key").where(once & alike)
+        .select("a_doc", "a_at", "b_doc", "b_at").distinct(),
         "line-pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("x")).select("x.first.doc_id", "x.first.at", "x.id").distinct()
-    texts = stored(lines.join(wanted, ["doc_id", "at", "id"]).select("id", "line"), "line-texts")
-    both = pairs.join(texts.select(F.col("id").alias("a_id"), F.col("line").alias("a_line")), F.col("a.id") == F.col("a_id")).join(
-        texts.select(F.col("id").alias("b_id"), F.col("line").alias("b_line")), F.col("b.id") == F.col("b_id")
+    places = lambda name: pairs.select(F.col(f"{name}_doc").alias("doc_id"), F.col(f"{name}_at").alias("at"))
+    texts = stored(
+        lines.select("doc_id", "at", "line").join(places("a").union(places("b")).distinct(), ["doc_id", "at"]), "line-texts"
     )
-    later = F.when(F.col("a.first") > F.col("b.first"), F.col("a")).otherwise(F.col("b"))
-    texts = F.col("a_line"), F.col("b_line")
-    near = F.when(_pieces_agree(*texts, max_edits), within_edits(*texts, max_edits)).otherwise(False)
-    return both.where(near).select(later.alias("x")).select(
-        "x.id", "x.length"
-    ).distinct()
+    both = pairs
+    for name in "ab":
+        both = both.join(texts.toDF(f"{name}_doc", f"{name}_at", f"{name}_line"), [f"{name}_doc", f"{name}_at"])
+    line_pair = F.col("a_line"), F.col("b_line")
+    near = F.when(_pieces_agree(*line_pair, max_edits), within_edits(*line_pair, max_edits)).otherwise(False)
+    later = [F.when(a_later, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")) for c in ("doc", "at")]
+    return both.where(near).select(*later).toDF("doc_id", "at").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
