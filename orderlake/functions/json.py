@@ -1,7 +1,7 @@
 """JSON payload expressions.
 
 Payloads are parsed once into Spark's VARIANT type with ``try_parse_json``:
-unparsable text (cut-short values, duplicate keys) becomes NULL instead of
+unparsable text (cut-short values, text after the value) becomes NULL instead of
 failing the task, and members are then read with ``try_variant_get``, which
 yields NULL both for a missing member and for a JSON null.  Everything stays
 inside the JVM and whole-stage code generation; no Python runs per row.
@@ -28,8 +28,13 @@ def decode_text(c: str | Column) -> Column:
 
 
 def parse_payload(text: str | Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid JSON or NULL gives NULL."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; invalid JSON or NULL gives NULL.
+
+    Spark's parser stops after the first complete value.  The text is parsed as
+    a member that another one follows, so anything after its value is an error.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(whole, "$.end", "int") == 1, F.try_variant_get(whole, "$.value", "variant"))
 
 
 def is_json_object(text: str | Column, parsed: str | Column) -> Column:

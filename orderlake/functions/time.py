@@ -13,4 +13,4 @@ def epoch_millis_to_timestamp(millis: str | Column) -> Column:
     epoch), matching an integer division by 1000; NULL stays NULL.
     """
     c = F.col(millis) if isinstance(millis, str) else millis
-    return F.timestamp_seconds((c / F.lit(1000)).cast("bigint"))
+    return F.timestamp_millis(c - c % F.lit(1000))

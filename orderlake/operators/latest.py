@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``.
+def distinct_positions(df: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``partition`` and ``offset``, one row per position.
 
     Landed rows with equal positions are copies of one record (at-least-once
-    delivery), so keeping any one is exact.  The shuffle is keyed on the
-    position, which is unique per record and therefore never skewed.
+    delivery), so keeping distinct rows is exact, and it is a hash aggregate
+    without a sort.  Positions are unique per record, so no key is hot.
     """
-    return df.dropDuplicates(["partition", "offset"])
+    return df.select(*columns, "partition", "offset").distinct()
 
 
 def latest_per_key(

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 
 
 def number_within(
@@ -24,7 +23,7 @@ def number_within(
     a third of the rows, into one task.  Here rows are range-partitioned and
     sorted by ``(group, order)`` across all tasks; each task numbers its rows
     locally, a small table of per-task counts (at most tasks x groups rows)
-    gives every task its starting point, and that table is broadcast back.
+    gives every task its starting point, and that table is joined back.
     The numbered rows are checkpointed first so task ids and local numbers
     stay fixed if a stage is recomputed after an executor loss.
 
@@ -50,7 +49,7 @@ def number_within(
         group, "_task", "_first",
         (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_before")).alias("_base"),
     )
-    numbered = tagged.join(bounded_broadcast(per_task), [group, "_task"])
+    numbered = tagged.join(per_task, [group, "_task"])
     return numbered.withColumn(
         out, (F.col("_base") + F.col("_seq") - F.col("_first")).cast("bigint")
     ).drop("_task", "_seq", "_first", "_base")

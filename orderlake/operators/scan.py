@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 
 # Offsets per chunk: the most rows one window task holds for a running value.
 CHUNK_OFFSETS = 1_000_000
@@ -41,5 +40,5 @@ def prior_max(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     local = with_chunk.withColumn("_local", F.max(value).over(inner_w))
-    joined = local.join(bounded_broadcast(carry), [*keys, "_chunk"], "left")
+    joined = local.join(carry, [*keys, "_chunk"], "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_chunk", "_local", "_carry")

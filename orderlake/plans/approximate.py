@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.latest import distinct_positions, latest_per_key
 from orderlake.operators.sketches import heavy_hitters
 from orderlake.session import prepare
@@ -40,9 +39,9 @@ def approx_distinct_customers_by_territory(tables: dict[str, DataFrame], rsd: fl
 
 def sales_quantiles_by_product_line(tables: dict[str, DataFrame], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of line sales per product line."""
-    lines = distinct_positions(tables["raw_orderline"]).where(F.col("sales").isNotNull())
+    lines = distinct_positions(tables["raw_orderline"], "productID", "sales").where(F.col("sales").isNotNull())
     current = latest_per_key(tables["raw_product"], "productID", ["productLine"]).withColumnRenamed("productID", "_pid")
-    joined = lines.join(bounded_broadcast(current), lines.productID == current._pid, "left")
+    joined = lines.join(current, lines.productID == current._pid, "left")
     return joined.groupBy(F.col("productLine").alias("product_line")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("sales", [0.5, 0.9], accuracy).alias("_q"),

@@ -90,7 +90,7 @@ def offset_high_water_marks(tables: dict[str, DataFrame]) -> DataFrame:
 
 def filter_populated(orders: DataFrame) -> DataFrame:
     """Orders that carry a status: not NULL and not the literal text 'NULL'."""
-    return orders.where(F.coalesce(F.col("status"), F.lit("NULL")) != "NULL")
+    return orders.where("status IS NOT NULL AND status <> 'NULL'")
 
 
 def table_preview(df: DataFrame, n: int = 20) -> DataFrame:

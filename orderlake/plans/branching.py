@@ -38,9 +38,11 @@ def branch_read(catalog: Catalog, table: str, branches: list[str]) -> DataFrame:
 
 def multiset_difference_counts(left: DataFrame, right: DataFrame) -> tuple[DataFrame, list[str]]:
     """``(only_left, only_right)`` row counts of two tables compared as
-    multisets over their shared columns, NULLs equal, in one shuffle keyed
-    on whole rows."""
-    cols = sorted(set(left.columns) & set(right.columns))
+    multisets over all columns, NULLs equal, in one shuffle keyed on whole
+    rows.  A column that one side lacks is NULL there."""
+    cols = sorted(set(left.columns) | set(right.columns))
+    whole = lambda df: df.select("*", *[F.lit(None).alias(c) for c in cols if c not in df.columns])
+    left, right = whole(left), whole(right)
     tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
@@ -107,7 +109,7 @@ def migrate_on_branch(catalog: Catalog, branch: str = "migrate_status", target:
     catalog.write("status_audit", audit, branch)
     stored = catalog.read("status_audit", branch)
     if stored.where(F.col("status").isNull()).isEmpty():
-        catalog.merge(branch, target)
+        catalog.merge(branch, target, only=[raw.ORDER.name, "model"])
     return stored
 
 

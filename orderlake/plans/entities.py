@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.time import epoch_millis_to_timestamp
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.latest import distinct_positions, earliest_per_key, latest_per_key
 from orderlake.session import prepare
 from orderlake.sources.raw import CUSTOMER, read_raw
@@ -21,7 +20,7 @@ from orderlake.sources.raw import CUSTOMER, read_raw
 
 def order_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Per order id (exact text): line count, units and landed sales."""
-    lines = distinct_positions(tables["raw_orderline"]).where(F.col("orderLineID").isNotNull())
+    lines = distinct_positions(tables["raw_orderline"], "orderLineID", "quantityOrdered", "sales").where(F.col("orderLineID").isNotNull())
     return lines.groupBy(F.col("orderLineID").alias("order_id")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantityOrdered").alias("quantity"),
@@ -30,7 +29,7 @@ def order_totals(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def product_sales_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    lines = distinct_positions(tables["raw_orderline"]).where(F.col("productID").isNotNull())
+    lines = distinct_positions(tables["raw_orderline"], "productID", "quantityOrdered", "sales", "priceEach").where(F.col("productID").isNotNull())
     return lines.groupBy("productID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantityOrdered").alias("quantity"),
@@ -53,7 +52,7 @@ def customer_order_summary(tables: dict[str, DataFrame]) -> DataFrame:
         .distinct()
     )
     per_order_lines = (
-        distinct_positions(tables["raw_orderline"])
+        distinct_positions(tables["raw_orderline"], "orderLineID", "sales")
         .where(F.col("orderLineID").isNotNull())
         .groupBy("orderLineID")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sales").alias("_sales"))
@@ -76,18 +75,18 @@ def customer_order_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def latest_order_status(tables: dict[str, DataFrame]) -> DataFrame:
-    events = distinct_positions(tables["raw_orderstatus"])
+    events = distinct_positions(tables["raw_orderstatus"], "orderID", "status")
     return latest_per_key(events, "orderID", ["status", "offset", "partition"], count_as="events")
 
 
 def customer_latest_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    rows = distinct_positions(tables["raw_customer"])
     data = [n for n, _ in CUSTOMER.columns if n != "customerID"]
+    rows = distinct_positions(tables["raw_customer"], "customerID", *data)
     return latest_per_key(rows, "customerID", data + ["offset", "partition"], count_as="versions")
 
 
 def product_price_changes(tables: dict[str, DataFrame]) -> DataFrame:
-    rows = distinct_positions(tables["raw_product"]).where(F.col("productID").isNotNull())
+    rows = distinct_positions(tables["raw_product"], "productID", "msrp").where(F.col("productID").isNotNull())
     ordering = F.struct("offset", "partition")
     return (
         rows.groupBy("productID")
@@ -112,7 +111,7 @@ def status_transition_counts(tables: dict[str, DataFrame]) -> DataFrame:
     an order's history is a handful of events, so the window partitions are
     small even when the table is huge.
     """
-    events = distinct_positions(tables["raw_orderstatus"]).where(F.col("orderID").isNotNull())
+    events = distinct_positions(tables["raw_orderstatus"], "orderID", "status").where(F.col("orderID").isNotNull())
     w = Window.partitionBy("orderID").orderBy("offset", "partition")
     pairs = events.select(
         F.lag("status").over(w).alias("from_status"),
@@ -124,8 +123,8 @@ def status_transition_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def price_above_msrp_lines(tables: dict[str, DataFrame]) -> DataFrame:
     current = latest_per_key(tables["raw_product"], "productID", ["msrp"])
-    current = bounded_broadcast(current.withColumnRenamed("productID", "_pid"))
-    lines = distinct_positions(tables["raw_orderline"])
+    current = current.withColumnRenamed("productID", "_pid")
+    lines = distinct_positions(tables["raw_orderline"], "orderLineID", "productID", "priceEach")
     return (
         lines.join(current, lines.productID == current._pid, "inner")
         .where(F.col("priceEach") > F.col("msrp"))
@@ -137,7 +136,7 @@ def price_above_msrp_lines(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def sales_amount_mismatch(tables: dict[str, DataFrame]) -> DataFrame:
-    lines = distinct_positions(tables["raw_orderline"])
+    lines = distinct_positions(tables["raw_orderline"], "orderLineID", "quantityOrdered", "priceEach", "sales")
     expected = F.col("quantityOrdered") * F.col("priceEach")
     return lines.where(
         F.col("quantityOrdered").isNotNull() & F.col("priceEach").isNotNull()

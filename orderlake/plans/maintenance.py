@@ -22,6 +22,7 @@ from orderlake.sources.topics import decode_topic, read_log
 log = logging.getLogger(__name__)
 
 ORDER_COLUMNS = [n for n, _ in raw.ORDER.all_columns]
+BACKFILL_COUNTS = "backfill-counts"
 BACKFILL_COLUMNS = ["customerID", "offset", "orderDate", "orderID", "status", "table", "partition"]
 
 
@@ -65,12 +66,15 @@ def backfill_status_diff(tables: dict[str, DataFrame]) -> DataFrame:
 
 def run_backfill(catalog: Catalog, branch: str = MAIN) -> tuple[int, int]:
     """Replace ``raw_order`` on ``branch`` with its status backfill; returns
-    the row counts before and after."""
+    the row counts before and after and adds them to the Parquet
+    folder ``BACKFILL_COUNTS`` below the catalog's root."""
     orders = catalog.read(raw.ORDER.name, branch)
     before = orders.count()
     catalog.write(raw.ORDER.name, backfill_status(orders, catalog.read(raw.ORDER_STATUS.name, branch)), branch)
     after = catalog.read(raw.ORDER.name, branch).count()
     log.info("backfill on %s: raw_order %d rows before, %d after", branch, before, after)
+    counts = catalog.spark.range(1).select(F.lit(before).cast("bigint").alias("rows_before"), F.lit(after).cast("bigint").alias("rows_after"))
+    counts.withColumn("branch", F.lit(branch)).write.mode("append").parquet(f"{catalog.root}/{BACKFILL_COUNTS}")
     return before, after
 
 

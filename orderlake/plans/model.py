@@ -14,9 +14,8 @@ summing ``sales`` over the model counts a line once per status row.
 
 Plan shape.  The status side only multiplies rows, so it is pre-aggregated to
 ``(orderID, n)`` before its shuffle and carried as a weight; the line join
-reuses the ``orderID`` partitioning of the first join; product and customer
-versions are broadcast when their row count is proven small and shuffle-joined
-otherwise.  Left joins whose conditions touch only the order and one other
+reuses the ``orderID`` partitioning of the first join; for product and customer
+versions adaptive execution chooses the join by their measured size.  Left joins whose conditions touch only the order and one other
 table commute, so joining lines before customers gives the same rows.
 """
 
@@ -26,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.time import epoch_millis_to_timestamp
-from orderlake.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from orderlake.operators.weights import WEIGHT, expand, key_counts
 from orderlake.session import prepare
 from orderlake.sources import raw
@@ -49,7 +47,6 @@ CUSTOMER_FIELDS = (
 def weighted_model(
     tables: dict[str, DataFrame],
     status_from: str = "order",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     line_key: str = "orderLineID",
 ) -> DataFrame:
     """The model with a ``_copies`` weight instead of repeated rows.
@@ -62,7 +59,7 @@ def weighted_model(
         raise ValueError("status_from must be 'order' or 'status'")
     orders = tables[raw.ORDER.name].select(
         F.col("orderID").alias("o_id"), F.col("customerID").alias("o_customer"),
-        F.col("orderDate").alias("o_date"), F.col("status").alias("o_status"),
+        F.col("orderDate").alias("o_date"), *([F.col("status").alias("o_status")] if status_from == "order" else []),
     )
     if status_from == "order":
         weights = key_counts(tables[raw.ORDER_STATUS.name], ["orderID"])
@@ -85,13 +82,11 @@ def weighted_model(
         F.col("productID").alias("p_id"), F.col("productCode").alias("product_code"),
         F.col("productLine").alias("product_line"), F.col("msrp"),
     )
-    products = bounded_broadcast(products, broadcast_max_rows)
     joined = joined.join(products, joined.l_product == products.p_id, "left")
 
     customers = tables[raw.CUSTOMER.name].where(F.col("customerID").isNotNull()).select(
         F.col("customerID").alias("c_id"), *[F.col(src).alias(dst) for dst, src in CUSTOMER_FIELDS]
     )
-    customers = bounded_broadcast(customers, broadcast_max_rows)
     joined = joined.join(customers, joined.o_customer == customers.c_id, "left")
 
     return joined.select(

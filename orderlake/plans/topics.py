@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.json import has_member, member_is_null, member_text, null_status_marker
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.latest import distinct_positions
 from orderlake.operators.scan import prior_max
-from orderlake.session import prepare
+from orderlake.session import new_run_dir, prepare
 from orderlake.sources import raw
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.raw import RAW_TABLES, read_raw, read_table
 from orderlake.sources.topics import (
     committed_positions, decodable, decode_topic, log_bounds, read_commits, read_log, with_payload,
@@ -53,7 +53,7 @@ def _landed_marks(tables: dict[str, DataFrame]) -> DataFrame:
 def topic_lag(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per topic partition: retained range, next unlanded offset, records
     still pending and whether retention already dropped unlanded records."""
-    marks = bounded_broadcast(_landed_marks(tables))
+    marks = _landed_marks(tables)
     joined = log.select("topic", "partition", "offset").join(marks, ["topic", "partition"], "left")
     per = joined.groupBy("topic", "partition").agg(
         F.min("offset").alias("log_start"),
@@ -70,7 +70,7 @@ def topic_lag(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 def consumer_group_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     latest = committed_positions(commits)
     ends = log_bounds(log).select("topic", "partition", "log_end")
-    return latest.join(bounded_broadcast(ends), ["topic", "partition"], "left").select(
+    return latest.join(ends, ["topic", "partition"], "left").select(
         "group_id", "topic", "partition", F.col("offset").alias("committed"), "committed_at",
         "log_end", (F.col("log_end") - F.col("offset")).alias("lag"),
     )
@@ -152,6 +152,17 @@ def malformed_payload_quarantine(log: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_and_land(catalog: Catalog, log: DataFrame) -> DataFrame:
+    """Write the failing records of ``log`` to the ``quarantine`` table, which
+    is returned, and land the others in the raw tables."""
+    from orderlake.streaming.ingest import Lander
+
+    catalog.write("quarantine", malformed_payload_quarantine(log))
+    passing = quarantine_reasons(log).where("reason IS NULL").select(log.columns)
+    Lander(catalog, f"{catalog.root}/quarantine").land(passing, 0, "passed quarantine")
+    return catalog.read("quarantine")
+
+
 def late_record_report(log: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Records whose create time is more than ``late_after_ms`` behind the
     largest create time already seen earlier in their partition."""
@@ -179,7 +190,7 @@ def _reconcile_table(log: DataFrame, table: raw.RawTable, landed: DataFrame) ->
     topic_log = log.where(F.col("topic") == table.topic)
     starts = topic_log.groupBy("partition").agg(F.min("offset").alias("_lo"))
     ends = landed.groupBy("partition").agg(F.max("offset").alias("_hi"))
-    bounds = bounded_broadcast(starts.join(ends, "partition"))
+    bounds = starts.join(ends, "partition")
     in_range = (F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi"))
 
     recs = with_payload(topic_log).join(bounds, "partition").where(in_range)
@@ -193,7 +204,7 @@ def _reconcile_table(log: DataFrame, table: raw.RawTable, landed: DataFrame) ->
     all_log = topic_log.join(bounds, "partition").where(in_range).select(
         "partition", "offset", F.lit(True).alias("_retained")
     )
-    rows = distinct_positions(landed).join(bounds, "partition").where(in_range).select(
+    rows = distinct_positions(landed, *[c for c in landed.columns if c not in ("partition", "offset")]).join(bounds, "partition").where(in_range).select(
         "partition", "offset", *[F.col(n).alias(f"r_{n}") for n in data], F.lit(True).alias("_landed")
     )
     differs = reduce(lambda a, b: a | b, [~F.col(f"l_{n}").eqNullSafe(F.col(f"r_{n}")) for n in data])
@@ -286,14 +297,11 @@ def member_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_payload_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every record before ingest; failing records are written to a
-    ``quarantine`` table and returned, passing ones are what ingest lands."""
-    from orderlake.sources.catalog import Catalog
-
+    """Check every record before ingest.  Failing records are written to a
+    ``quarantine`` table and returned, the others are landed in raw tables
+    beside it."""
     prepare(spark)
-    catalog = Catalog.for_data_folder(spark, data_dir, "quarantine")
-    catalog.write("quarantine", malformed_payload_quarantine(_log(spark, data_dir)))
-    return catalog.read("quarantine")
+    return quarantine_and_land(Catalog.create(spark, new_run_dir(spark, "quarantine"), {}), _log(spark, data_dir))
 
 
 def late_record_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

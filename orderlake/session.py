@@ -11,15 +11,16 @@ from pyspark.sql import SparkSession
 JOB_CONF = {
     # Every timestamp in the order domain is UTC.
     "spark.sql.session.timeZone": "UTC",
+    # A repeated member of a JSON payload is legal; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Re-plan at runtime: coalesce small shuffles, split skewed join partitions
     # (one customer or product may hold a large share of the rows).
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # No broadcast from file-size estimates (compressed Parquet understates
-    # memory size).  Sides are broadcast either after their row count is
-    # measured (operators.joins.bounded_broadcast) or by adaptive execution
-    # from the measured size of a finished shuffle.
+    # memory size).  Adaptive execution broadcasts a side once its shuffle is
+    # finished and its measured size is small.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
@@ -27,7 +28,10 @@ JOB_CONF = {
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the job settings to ``spark`` and make sure a reliable
-    checkpoint folder is registered for ``DataFrame.checkpoint``."""
+    checkpoint folder is registered for ``DataFrame.checkpoint``.
+
+    The settings stay on the session, its UTC time zone included: results are
+    computed only when the caller reads them, and need them then."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,12 @@ WIDE_COLUMNS: tuple[tuple[str, str], ...] = tuple(
 )
 
 
+# Folder of records that no table takes.
+REJECTED = "rejected"
+# Files of the log that one micro-batch reads.
+FILES_PER_BATCH = 64
+
+
 def _label_of_topic() -> F.Column:
     return reduce(
         lambda acc, t: acc.when(F.col("topic") == t.topic, F.lit(t.label)),
@@ -61,77 +68,84 @@ class Lander:
             self.after_batch(self.catalog, batch_id)
 
     def land(self, batch: DataFrame, batch_id: int, key: str) -> None:
-        batch = batch.persist()
-        try:
-            recs = with_payload(batch).withColumn("table", _label_of_topic())
-            landable = decodable(recs) & F.col("table").isNotNull()
-            stats = recs.groupBy("topic", "partition").agg(
-                F.count(F.lit(1)).alias("records"),
-                F.count(F.when(landable, True)).alias("decoded"),
-            )
-            stats.write.mode("overwrite").parquet(f"{self.stats_dir}/batch={batch_id}")
-
-            rows = recs.where(landable).select(
-                *decode_columns("parsed", WIDE_COLUMNS), "offset", "partition", "table"
-            )
-            # Per table: rows and non-null count of each column (at most five rows).
-            seen = rows.groupBy("table").agg(
-                F.count(F.lit(1)).alias("_rows"), *[F.count(n).alias(n) for n, _ in WIDE_COLUMNS]
-            ).collect()
-            if not seen:
-                return
-            folder = f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}"
-            rows.withColumn("_t", F.col("table")).write.mode("overwrite").partitionBy("_t").parquet(folder)
-            additions = {}
-            for r in seen:
-                table = raw.BY_LABEL[r["table"]]
-                present = [
-                    T.StructField(n, SPARK_TYPES[t], True) for n, t in table.columns if r[n] > 0
-                ]
-                schema = T.StructType(present + [
-                    T.StructField(n, SPARK_TYPES[t], True) for n, t in raw.POSITION_COLUMNS
-                ])
-                additions[table.name] = (f"{folder}/_t={table.label}", schema)
+        """Write the batch once, and count from what was written."""
+        recs = with_payload(batch).withColumn("table", _label_of_topic())
+        landed = decodable(recs) & F.col("table").isNotNull()
+        folder = f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}"
+        recs.select(
+            *decode_columns("parsed", WIDE_COLUMNS), "offset", "partition", "table", "topic",
+            F.when(landed, F.col("table")).otherwise(REJECTED).alias("_t"),
+        ).write.mode("overwrite").partitionBy("_t").parquet(folder)
+        columns = ", ".join(f"{n} {t}" for n, t in WIDE_COLUMNS)
+        written = self.catalog.spark.read.schema(f"{columns}, partition int, topic string, _t string").parquet(folder)
+        # One row for each topic partition: its rows, and how many have each column.
+        counts = written.groupBy("topic", "partition", "_t").agg(
+            F.count(F.lit(1)).alias("records"), *[F.count(n).alias(n) for n, _ in WIDE_COLUMNS]
+        )
+        counts.write.mode("overwrite").parquet(f"{self.stats_dir}/batch={batch_id}")
+        seen = self.catalog.spark.read.schema(counts.schema).parquet(f"{self.stats_dir}/batch={batch_id}").where(
+            F.col("_t") != REJECTED
+        ).groupBy("_t").agg(*[F.sum(n).alias(n) for n, _ in WIDE_COLUMNS]).collect()
+        additions = {}
+        for r in seen:
+            table = raw.BY_LABEL[r["_t"]]
+            present = [(n, t) for n, t in table.columns if r[n] > 0]
+            schema = T.StructType([T.StructField(n, SPARK_TYPES[t], True) for n, t in (*present, *raw.POSITION_COLUMNS)])
+            additions[table.name] = (f"{folder}/_t={table.label}", schema)
+        if additions:
             self.catalog.add_batches(additions, self.branch, "append", key)
-        finally:
-            batch.unpersist()
 
     def stats(self, spark: SparkSession) -> DataFrame:
         """Per topic partition: records read and records landed by this query."""
-        schema = "topic string, partition int, records bigint, decoded bigint"
+        schema = "topic string, partition int, _t string, records bigint"
         try:
             df = spark.read.schema(schema).parquet(self.stats_dir)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = spark.createDataFrame([], schema)  # no batch yet
         return df.groupBy("topic", "partition").agg(
-            F.sum("records").alias("records"), F.sum("decoded").alias("decoded")
+            F.sum("records").alias("records"),
+            F.coalesce(F.sum(F.when(F.col("_t") != REJECTED, F.col("records"))), F.lit(0)).alias("decoded"),
         )
 
 
 def from_positions(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after a start offset per topic partition.
 
-    ``starts`` (topic, partition, start_offset) has one row per retained
-    topic partition, so it is broadcast; partitions absent from it are read
-    from the beginning."""
-    s = F.broadcast(starts.select("topic", "partition", F.col("start_offset").alias("_start")))
-    joined = log.join(s, ["topic", "partition"], "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
+    ``starts`` (topic, partition, start_offset) has one row per retained topic
+    partition.  It is read once and becomes conditions that file scans skip
+    data by; partitions absent from it are read from the beginning."""
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, start in starts.select("topic", "partition", "start_offset").collect():
+        offsets.setdefault(topic, {})[partition] = start
+    wanted = ~F.col("topic").isin(list(offsets)) if offsets else F.lit(True)
+    for topic, known in offsets.items():
+        inside = ~F.col("partition").isin(list(known))
+        for partition, start in known.items():
+            inside = inside | ((F.col("partition") == partition) & (F.col("offset") >= start))
+        wanted = wanted | ((F.col("topic") == topic) & inside)
+    return log.where(wanted)
 
 
 def ingest(
     spark: SparkSession,
-    log_path: str,
+    log: str | DataFrame,
     catalog: Catalog,
     checkpoint: str,
     branch: str = MAIN,
     starts: DataFrame | None = None,
     after_batch=None,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> Lander:
-    """Stream the log at ``log_path`` into the catalog's raw tables."""
-    stream = stream_log(spark, log_path, max_files_per_trigger)
+    """Stream a log into the catalog's raw tables.
+
+    ``log`` is a folder of Parquet files, or any streaming DataFrame with a
+    broker's columns, such as a Kafka source.  Kafka limits its micro-batches
+    by ``maxOffsetsPerTrigger``; of files, ``max_files_per_trigger`` are read.
+    """
+    stream = log if isinstance(log, DataFrame) else stream_log(spark, log, max_files_per_trigger)
     if starts is not None:
         stream = from_positions(stream, starts)
     lander = Lander(catalog, checkpoint, branch, after_batch)

@@ -43,13 +43,17 @@ def landed_high_water_starts(log: DataFrame, tables: dict[str, DataFrame]) -> Da
     )
 
 
-def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole retained log into empty raw tables; returns the order table."""
+def stream_ingest_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the whole retained log into empty raw tables; returns the order table.
+
+    ``work_dir`` holds the tables and the stream's checkpoint: called again with
+    the same one, the job resumes and lands only what is new.  Without it, each
+    run starts anew."""
     prepare(spark)
     log_path, _ = _paths(data_dir)
     from orderlake.session import new_run_dir
 
-    catalog = Catalog.create(spark, new_run_dir(spark, "stream-ingest"), {})
+    catalog = Catalog.create(spark, work_dir or new_run_dir(spark, "stream-ingest"), {})
     ingest(spark, log_path, catalog, f"{catalog.root}/checkpoints/ingest")
     return read_landed(catalog, raw.ORDER)
 

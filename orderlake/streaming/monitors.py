@@ -57,11 +57,11 @@ def null_status_rate_by_hour(log: DataFrame) -> DataFrame:
 
 
 def run_monitor(
-    spark: SparkSession, log_path: str, build, catalog: Catalog, table: str, checkpoint: str,
+    spark: SparkSession, log: str | DataFrame, build, catalog: Catalog, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run ``build(stream)`` over the log, replacing ``table`` after each batch."""
-    stream = build(stream_log(spark, log_path, max_files_per_trigger))
+    stream = build(log if isinstance(log, DataFrame) else stream_log(spark, log, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         catalog.write(table, batch)
@@ -71,14 +71,14 @@ def run_monitor(
 
 
 def _monitor_job(build, table: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
         prepare(spark)
-        catalog = Catalog.create(spark, new_run_dir(spark, table.replace("_", "-")), {})
+        catalog = Catalog.create(spark, work_dir or new_run_dir(spark, table.replace("_", "-")), {})
         log_path = f"{data_dir.rstrip('/')}/{raw.TOPIC_LOG}.parquet"
         return run_monitor(spark, log_path, build, catalog, table, f"{catalog.root}/checkpoints/{table}")
 
     run.__name__ = f"{table}_job"
-    run.__doc__ = f"Stream the retained log through ``{build.__name__}`` and return the final table."
+    run.__doc__ = f"Stream the retained log through ``{build.__name__}`` and return the final table; with the same ``work_dir`` a later run continues the counts."
     return run
 
 

@@ -30,7 +30,7 @@ from orderlake.session import prepare
 from orderlake.sources import raw
 from orderlake.sources.catalog import Catalog
 from orderlake.sources.topics import read_commits, read_log, resume_positions, stream_log, with_payload
-from orderlake.streaming.ingest import from_positions
+from orderlake.streaming.ingest import FILES_PER_BATCH, from_positions
 from orderlake.streaming.runner import batch_tag, run_available
 
 RECOVERY_TOPIC = "order-recovery"
@@ -102,12 +102,16 @@ def append_to_topic(catalog: Catalog, table: str, topic: str, records: DataFrame
 
 
 def stage_stream(
-    spark: SparkSession, log_path: str, statuses: DataFrame, catalog: Catalog, topic: str,
+    spark: SparkSession, log: str | DataFrame, statuses: DataFrame, catalog: Catalog, topic: str,
     shape, checkpoint: str, starts: DataFrame | None = None, marker_only: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
-    """Stream order events, match statuses, and append ``shape`` records to ``topic``."""
-    events = stream_log(spark, log_path, max_files_per_trigger).where(F.col("topic") == raw.ORDER.topic)
+    """Stream order events, match statuses, and append ``shape`` records to ``topic``.
+
+    ``log`` is a folder of Parquet files or a streaming DataFrame, such as a
+    Kafka source."""
+    stream = log if isinstance(log, DataFrame) else stream_log(spark, log, max_files_per_trigger)
+    events = stream.where(F.col("topic") == raw.ORDER.topic)
     if starts is not None:
         events = from_positions(events, starts)
     if marker_only:
@@ -128,11 +132,11 @@ def read_topic(catalog: Catalog, topic: str) -> DataFrame:
                                       F.col("value").cast("string").alias("value"))
 
 
-def _setup(spark: SparkSession, data_dir: str, job: str):
+def _setup(spark: SparkSession, data_dir: str, job: str, work_dir: str | None):
     prepare(spark)
     d = data_dir.rstrip("/")
     log_path = f"{d}/{raw.TOPIC_LOG}.parquet"
-    catalog = Catalog.for_data_folder(spark, data_dir, job)
+    catalog = Catalog.for_data_folder(spark, data_dir, job, work_dir)
     return log_path, catalog, catalog.read(raw.ORDER_STATUS.name)
 
 
@@ -142,19 +146,21 @@ def _incident_starts(spark: SparkSession, data_dir: str, log_path: str) -> DataF
     return starts.where(F.col("topic") == raw.ORDER.topic)
 
 
-def repair_null_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_null_status_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Events sent with ``"status":null`` (text test), matched to their status
-    rows and written as wrapped records to the recovery topic."""
-    log_path, catalog, statuses = _setup(spark, data_dir, "repair-null-status")
+    rows and written as wrapped records to the recovery topic.  With the same
+    ``work_dir`` a later run continues and adds only what is new."""
+    log_path, catalog, statuses = _setup(spark, data_dir, "repair-null-status", work_dir)
     stage_stream(spark, log_path, statuses, catalog, RECOVERY_TOPIC, wrapped,
                  f"{catalog.root}/checkpoints/repair", marker_only=True)
     return read_topic(catalog, RECOVERY_TOPIC)
 
 
-def recover_from_offset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_from_offset_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All order events from the sink's position before the incident, with
-    status rows attached, staged as wrapped records."""
-    log_path, catalog, statuses = _setup(spark, data_dir, "recover-from-offset")
+    status rows attached, staged as wrapped records.  With the same ``work_dir``
+    a later run continues and adds only what is new."""
+    log_path, catalog, statuses = _setup(spark, data_dir, "recover-from-offset", work_dir)
     starts = _incident_starts(spark, data_dir, log_path)
     stage_stream(spark, log_path, statuses, catalog, STAGING_TOPIC, wrapped,
                  f"{catalog.root}/checkpoints/recover", starts=starts)
@@ -196,11 +202,12 @@ def validate_and_republish(catalog: Catalog, staged_topic: str, target_table: st
     )
 
 
-def validate_and_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_republish_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage status-patched order events from the pre-incident position, gate
     on none lacking a status, and publish them to the order topic."""
-    log_path, catalog, statuses = _setup(spark, data_dir, "validate-republish")
-    catalog.add_batches({LOG_TABLE: (log_path, read_log(spark, log_path).schema)}, mode="overwrite")
+    log_path, catalog, statuses = _setup(spark, data_dir, "validate-republish", work_dir)
+    if not catalog.exists(LOG_TABLE):
+        catalog.add_batches({LOG_TABLE: (log_path, read_log(spark, log_path).schema)})
     starts = _incident_starts(spark, data_dir, log_path)
     stage_stream(spark, log_path, statuses, catalog, STAGING_TOPIC, patched,
                  f"{catalog.root}/checkpoints/stage", starts=starts)

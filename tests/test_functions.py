@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from orderlake.session import prepare
 from orderlake.functions import (
     epoch_millis_to_timestamp, has_member, is_json_object, member_is_null, member_text,
     null_status_marker, parse_payload, to_record_json,
@@ -35,6 +36,13 @@ def test_marker_and_member_text(spark):
         assert got[payload] == (marker, status), payload
 
 
+def test_text_after_the_value_is_invalid_and_repeated_members_are_not(spark):
+    prepare(spark)
+    rows = [('{"status":"a"} x',), ('{"status":"a"}{"b":2}',), ('{"status":"a","status":"b"}',), (' {"status":"c"} ',), ("",)]
+    out = spark.createDataFrame(rows, "value string").select(member_text(parse_payload("value"), "status")).collect()
+    assert [r[0] for r in out] == [None, None, "b", "c", None]
+
+
 def test_object_and_member_presence(spark):
     rows = [('{"status":null}',), ('{"k":1}',), ("[1,2]",), ("5",), ('{"a":1',), (None,), ('  {"status":"x"}',)]
     df = spark.createDataFrame(rows, "value string").withColumn("p", parse_payload("value"))

@@ -5,9 +5,14 @@ import contextlib
 import io
 import re
 
+from orderlake.plans.approximate import sales_quantiles_by_product_line
+from orderlake.plans.dashboards import status_counts
+from orderlake.plans.entities import price_above_msrp_lines
 from orderlake.plans.model import order_model
+from orderlake.plans.topics import landed_topic_reconcile, late_record_report, topic_lag
 from orderlake.session import prepare
 from orderlake.sources.raw import read_raw
+from orderlake.sources.topics import read_log
 
 
 def formatted_plan(df) -> str:
@@ -25,7 +30,18 @@ def test_model_plan_prunes_and_reuses_partitioning(spark, sf_small):
     assert all("table" not in s and "offset" not in s for s in scans)
     assert "PushedFilters: [IsNotNull(orderID)]" in text
     # Orders and status weights shuffle once each on orderID, lines once on
-    # orderLineID; the order side is not shuffled again for the line join,
-    # and only the two dimension sides are broadcast (after a measured count).
-    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 3
-    assert len(re.findall(r"^\(\d+\) BroadcastExchange$", text, re.M)) == 2
+    # orderLineID; the order side is not shuffled again for the line join.  The
+    # joins with products and customers are planned as shuffles of both sides,
+    # which adaptive execution turns into broadcasts by measured size.
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 7
+    assert "BroadcastExchange" not in text
+
+
+def test_building_a_report_starts_no_job(spark, sf_small):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "reports that are not read")
+    tables, log = read_raw(spark, sf_small), read_log(spark, f"{sf_small}/topic_log.parquet")
+    before = len(tracker.getJobIdsForGroup("building"))
+    order_model(tables), status_counts(tables), topic_lag(log, tables), landed_topic_reconcile(log, tables)
+    late_record_report(log), sales_quantiles_by_product_line(tables), price_above_msrp_lines(tables)
+    assert len(tracker.getJobIdsForGroup("building")) == before

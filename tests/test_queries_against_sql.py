@@ -3,7 +3,7 @@ folder and on the folder with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from orderlake.plans import approximate, audits, branching, dashboards, entities, maintenance, model, topics
+from orderlake.plans import approximate, audits, branching, dashboards, entities, histories, maintenance, model, topics
 from orderlake.streaming import jobs as streams
 from orderlake.streaming import monitors, recovery, schemas
 from tests.compare import assert_same_rows
@@ -34,6 +34,13 @@ CASES = [
     (audits.landed_duplicate_batches_job, audits.LANDED_DUPLICATE_BATCHES_SQL),
     (audits.offset_high_water_marks_job, audits.OFFSET_HIGH_WATER_MARKS_SQL),
     (audits.filter_populated_job, audits.FILTER_POPULATED_SQL),
+    (histories.topic_partition_skew_job, histories.TOPIC_PARTITION_SKEW_SQL),
+    (histories.customer_address_changes_job, histories.CUSTOMER_ADDRESS_CHANGES_SQL),
+    (histories.status_regressions_job, histories.STATUS_REGRESSIONS_SQL),
+    (histories.null_status_runs_job, histories.NULL_STATUS_RUNS_SQL),
+    (histories.order_lines_at_purchase_job, histories.ORDER_LINES_AT_PURCHASE_SQL),
+    (histories.products_bought_together_job, histories.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (histories.recovery_topic_audit_job, histories.RECOVERY_TOPIC_AUDIT_SQL),
     (topics.topic_scan_multi_job, topics.TOPIC_SCAN_MULTI_SQL),
     (topics.topic_lag_job, topics.TOPIC_LAG_SQL),
     (topics.consumer_group_lag_job, topics.CONSUMER_GROUP_LAG_SQL),

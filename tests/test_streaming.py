@@ -5,13 +5,16 @@ import os
 
 from pyspark.sql import functions as F
 
+from orderlake.plans.model import order_model
+from orderlake.plans.topics import quarantine_and_land
 from orderlake.sources import raw
 from orderlake.sources.catalog import Catalog
 from orderlake.sources.topics import read_log
-from orderlake.streaming.ingest import Lander, ingest, read_landed
-from orderlake.streaming.monitors import run_monitor, status_event_counts
+from orderlake.streaming.ingest import Lander, from_positions, ingest, read_landed
+from orderlake.streaming.jobs import stream_ingest_job
+from orderlake.streaming.monitors import run_monitor, status_event_counts, stream_status_counts_job
 from orderlake.streaming.recovery import (
-    STAGING_TOPIC, patched, read_topic, stage_stream, validate_and_republish, wrapped,
+    STAGING_TOPIC, patched, read_topic, recover_from_offset_job, stage_stream, validate_and_republish, wrapped,
 )
 from tests.compare import normalise
 
@@ -121,3 +124,34 @@ def test_passed_gate_publishes_once_after_the_end(spark, scratch):
     published = cat.read("topic_log").where("offset >= 12").orderBy("offset").collect()
     assert [r.offset for r in published] == [12, 13]
     assert '"status":"PAID"' in published[0].value.decode()
+
+
+def test_jobs_resume_in_their_work_folder(spark, sf_small, scratch):
+    for job in (stream_ingest_job, recover_from_offset_job, stream_status_counts_job):
+        folder = f"{scratch}/{job.__name__}"
+        first = normalise(job(spark, sf_small, folder).toPandas())
+        assert first and normalise(job(spark, sf_small, folder).toPandas()) == first
+
+
+def test_start_positions_become_conditions_of_the_scan(spark, sf_small):
+    log = read_log(spark, os.path.join(sf_small, "topic_log.parquet"))
+    starts = log.groupBy("topic", "partition").agg((F.max("offset") - 3).alias("start_offset"))
+    starts = starts.where("NOT (topic = 'OrderEventStream' AND partition = 0)")
+    late = from_positions(log, starts)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset" in plan.split("PushedFilters")[1]
+    expected = log.join(starts, ["topic", "partition"], "left").where("start_offset IS NULL OR offset >= start_offset")
+    assert late.count() == expected.count() < log.count()
+
+
+def test_legacy_model_before_orders_had_a_status(spark, sf_small):
+    tables = raw.read_raw(spark, sf_small)
+    early = tables | {"raw_order": tables["raw_order"].drop("status")}
+    assert order_model(early, "status").count() == order_model(tables, "status").count() > 0
+
+
+def test_records_that_pass_quarantine_are_landed(spark, sf_small, scratch):
+    log = read_log(spark, os.path.join(sf_small, "topic_log.parquet"))
+    catalog = Catalog.create(spark, scratch, {})
+    failed = quarantine_and_land(catalog, log).count()
+    assert failed and failed + sum(read_landed(catalog, t).count() for t in raw.RAW_TABLES) == log.count()
