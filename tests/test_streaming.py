@@ -138,7 +138,9 @@ def test_start_positions_become_conditions_of_the_scan(spark, sf_small):
     starts = log.groupBy("topic", "partition").agg((F.max("offset") - 3).alias("start_offset"))
     starts = starts.where("NOT (topic = 'OrderEventStream' AND partition = 0)")
     late = from_positions(log, starts)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = late._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(offset" in plan.split("PushedFilters")[1]
     expected = log.join(starts, ["topic", "partition"], "left").where("start_offset IS NULL OR offset >= start_offset")
     assert late.count() == expected.count() < log.count()
@@ -152,6 +154,7 @@ def test_legacy_model_before_orders_had_a_status(spark, sf_small):
 
 def test_records_that_pass_quarantine_are_landed(spark, sf_small, scratch):
     log = read_log(spark, os.path.join(sf_small, "topic_log.parquet"))
+    log = log.withColumn("value", F.when(F.col("offset") % 50 > 0, F.col("value")))
     catalog = Catalog.create(spark, scratch, {})
     failed = quarantine_and_land(catalog, log).count()
     assert failed and failed + sum(read_landed(catalog, t).count() for t in raw.RAW_TABLES) == log.count()
