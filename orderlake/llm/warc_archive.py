@@ -37,11 +37,12 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     headed = records.join(first, "digest")
     revisit = (F.col("bytes") >= min_revisit_bytes) & (F.col("first") < F.col("page_id"))
     headed.select("digest", _header(revisit, captured_at).alias("header")).write.parquet(f"{path}/headers")
-    owned = pages.select("page_id", payload.alias("payload"), digest.alias("digest")).alias("p").join(
-        first.alias("f"),
-        F.col("p.page_id").eqNullSafe(F.col("f.first")) & (F.col("p.digest") == F.col("f.digest")), "left_semi",
-    )
-    owned.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
+    # A repeated row would store its payload twice.  The join leaves rows dealt
+    # by the columns that tell repeats apart, so payloads move only once.
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    owners = first.select(F.coalesce(F.col("first").cast("string"), F.lit("")).alias("page"), "digest")
+    owned = pages.select(page, digest.alias("digest"), payload.alias("payload")).join(owners, ["page", "digest"], "left_semi")
+    owned.dropDuplicates(["page", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
 
 
 def _header(revisit: Column, captured_at: str) -> Column:
