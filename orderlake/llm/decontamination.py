@@ -80,8 +80,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
         .select("doc_id", "length", (F.col("at") - F.col("offset")).alias("start")).distinct(),
         "benchmark-windows",
     )
+    # Ids alone are often small enough to send to the texts; then only the texts
+    # that have a window move.
+    hit = docs.select("doc_id", "text").join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
     windows = (
-        docs.select("doc_id", "text").join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places")), "doc_id")
+        hit.join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places")), "doc_id")
         .select("doc_id", _shingles(F.col("text")).alias("all"), "places")
         .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
             F.greatest(p["start"], F.lit(0)).alias("start"), p["length"].alias("length"),
