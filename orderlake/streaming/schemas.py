@@ -11,54 +11,158 @@ ignored; a member that is always null gets no type yet and waits):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.session import new_run_dir, prepare
 from orderlake.sources import raw
-from orderlake.sources.catalog import Catalog
-from orderlake.sources.topics import decodable, read_log, with_payload
+from orderlake.sources.catalog import Catalog, SchemaChangeError
+from orderlake.sources.topics import decodable, read_log, stream_log, with_payload
+from orderlake.streaming.ingest import FILES_PER_BATCH
+from orderlake.streaming.runner import batch_tag, run_available
 
+KINDS_SCHEMA = "topic string, column_name string, records_with bigint, kinds array<string>"
+# Types of a batch's values that a column of each type can hold.
+HOLDS = {"string": {"string", "bigint", "double"}, "double": {"bigint", "double"}, "bigint": {"bigint"}}
 
-def _kind(v: F.Column) -> F.Column:
+
+def _kind(v: Column, written: Column) -> Column:
+    """Kind of a member's value; ``written`` is its text in the payload, since
+    a parsed ``5.0`` no longer shows its fraction."""
     t = F.schema_of_variant(v)
+    whole = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
     return (
         F.when(F.is_variant_null(v), F.lit(None))
         .when(t == "STRING", "string")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
+        .when(whole & ~F.coalesce(written, F.lit("")).rlike("[.eE]"), "integer")
+        .when(whole | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
         .otherwise("other")
     )
 
 
-def member_types(log: DataFrame) -> DataFrame:
-    """Per topic and top-level member: the settled type and how many
-    decodable records contain the member (even as null)."""
+def _members(recs: DataFrame) -> Column:
+    return F.try_variant_get(recs["parsed"], "$", "map<string,variant>")
+
+
+def member_kinds(log: DataFrame) -> DataFrame:
+    """Per topic and top-level member: how many decodable records contain it
+    (even as null) and the kinds of its values.  Records without any member
+    count under a NULL name."""
     recs = with_payload(log)
     members = recs.where(decodable(recs)).select(
-        "topic", F.explode(F.try_variant_get("parsed", "$", "map<string,variant>")).alias("member", "v")
+        "topic", F.from_json("text", "map<string,string>").alias("written"), F.explode_outer(_members(recs)).alias("column_name", "v")
     )
-    per = members.groupBy("topic", "member").agg(
+    return members.groupBy("topic", "column_name").agg(
         F.count(F.lit(1)).alias("records_with"),
-        F.collect_set(_kind(F.col("v"))).alias("_kinds"),
+        F.collect_set(_kind(F.col("v"), F.element_at("written", F.col("column_name")))).alias("kinds"),
+    )
+
+
+def settled(kinds: DataFrame) -> DataFrame:
+    """Rows of ``member_kinds``, of one or several batches, with the type that
+    suits all values: NULL while a member has none."""
+    both = kinds.groupBy("topic", "column_name").agg(
+        F.sum("records_with").alias("records_with"), F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds")
     )
-    kinds = F.col("_kinds")
+    only = lambda *allowed: F.size(F.array_except("kinds", F.array(*map(F.lit, allowed)))) == 0
     data_type = (
-        F.when(F.size(kinds) == 0, F.lit(None))
-        .when(F.array_except(kinds, F.array(F.lit("string"))).isNotNull() & (F.size(F.array_except(kinds, F.array(F.lit("string")))) == 0), "string")
-        .when(F.size(F.array_except(kinds, F.array(F.lit("integer")))) == 0, "bigint")
-        .when(F.size(F.array_except(kinds, F.array(F.lit("integer"), F.lit("fraction")))) == 0, "double")
+        F.when(F.size("kinds") == 0, F.lit(None))
+        .when(only("string"), "string")
+        .when(only("integer"), "bigint")
+        .when(only("integer", "fraction"), "double")
         .otherwise("string")
     )
-    return per.select(
-        "topic", F.col("member").alias("column_name"), data_type.alias("data_type"), "records_with"
-    ).where(F.col("data_type").isNotNull())
-
-
-def stream_schema_evolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled type of every member of every topic."""
+    return both.select("topic", "column_name", data_type.alias("data_type"), "records_with")
+
+
+def member_types(kinds: DataFrame) -> DataFrame:
+    """The settled columns: members that have a value."""
+    return settled(kinds).where("column_name IS NOT NULL AND data_type IS NOT NULL")
+
+
+def topic_table(topic: str) -> str:
+    """Name of a topic's table.  Brokers already refuse topics that differ only
+    in dots and underscores."""
+    return "topic_" + topic.replace(".", "_")
+
+
+class MemberLander:
+    """``foreachBatch`` function that lands every topic in a table of its own,
+    with a column for each member.
+
+    A member's first value adds its column, and rows landed before read it as
+    NULL.  ``types`` maps ``(topic, member)`` to the settled type; members that
+    it lacks take the type of their first batch.  A batch whose values don't fit
+    a column's type fails with ``SchemaChangeError`` and lands nothing.
+
+    Names of members that differ only in case are different columns; reading
+    such a table takes ``spark.sql.caseSensitive``.
+    """
+
+    def __init__(self, catalog: Catalog, checkpoint: str, types: dict[tuple[str, str], str]):
+        self.catalog, self.types = catalog, types
+        self.tag = batch_tag(checkpoint)
+        self.kinds_dir = f"{catalog.root}/member-kinds/{self.tag}"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        key = f"members {self.tag}:{batch_id}"
+        if self.catalog.committed(key):
+            return
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        kinds = f"{self.kinds_dir}/batch={batch_id}"
+        member_kinds(batch).write.mode("overwrite").parquet(kinds)
+        columns: dict[str, dict[str, str]] = {}
+        for topic, member, found, _ in settled(spark.read.schema(KINDS_SCHEMA).parquet(kinds)).collect():
+            known = columns.setdefault(topic, {})
+            if member is not None and found is not None:
+                known[member] = self._column_type(topic, member, found)
+        additions = {}
+        for topic, types in columns.items():
+            recs = with_payload(batch.where(F.col("topic") == topic))
+            rows = recs.where(decodable(recs)).select(_members(recs).alias("members"), F.struct("partition", "offset").alias("_record")).select(
+                *[F.try_variant_get(F.element_at("members", F.lit(m)), "$", t).alias(m) for m, t in sorted(types.items())], "_record"
+            )
+            folder = f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}/{topic_table(topic)}"
+            rows.write.mode("overwrite").parquet(folder)
+            additions[topic_table(topic)] = (folder, rows.schema)
+        if additions:
+            self.catalog.add_batches(additions, key=key)
+
+    def _column_type(self, topic: str, member: str, found: str) -> str:
+        settled_type = self.types.get((topic, member), found)
+        if found not in HOLDS[settled_type]:
+            raise SchemaChangeError(f"member {member!r} of topic {topic!r} changes type from {settled_type} to {found}")
+        return settled_type
+
+    def columns(self, spark: SparkSession) -> DataFrame:
+        """``topic, column_name, data_type, records_with`` of all that landed."""
+        try:
+            kinds = spark.read.schema(KINDS_SCHEMA).parquet(self.kinds_dir)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            kinds = spark.createDataFrame([], KINDS_SCHEMA)  # no batch yet
+        return member_types(kinds)
+
+
+def stream_schema_evolution_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream every topic into a table that widens with its members, and list
+    the columns.
+
+    Types are settled over the retained log first, so that a column never has
+    to change its type while the log is landed.  With the ``work_dir`` of an
+    earlier run, only new records are added.
+    """
     prepare(spark)
-    return member_types(read_log(spark, f"{data_dir.rstrip('/')}/{raw.TOPIC_LOG}.parquet"))
+    path = f"{data_dir.rstrip('/')}/{raw.TOPIC_LOG}.parquet"
+    types = {(t, m): found for t, m, found, _ in member_types(member_kinds(read_log(spark, path))).collect()}
+    catalog = Catalog.create(spark, work_dir or new_run_dir(spark, "schema-evolution"), {})
+    checkpoint = f"{catalog.root}/checkpoint"
+    lander = MemberLander(catalog, checkpoint, types)
+    run_available(stream_log(spark, path, FILES_PER_BATCH), lander, checkpoint)
+    return lander.columns(spark)
 
 
 def member_arrivals(log: DataFrame) -> list:
