@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.totals import with_grand_total
 from orderlake.operators.weights import weighted_count, weighted_sum
 from orderlake.plans.model import weighted_model
 from orderlake.session import prepare
@@ -70,9 +69,9 @@ def deal_size_mix(tables: dict[str, DataFrame]) -> DataFrame:
         .groupBy("deal_size")
         .agg(weighted_count().alias("rows"), weighted_sum("sales").alias("sales"))
     )
-    return with_grand_total(grouped, "rows", "_total").select(
-        "deal_size", "rows", "sales", (F.col("rows") / F.col("_total")).alias("share")
-    )
+    # The window sees one row for each deal size, after the aggregation.
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy())
+    return grouped.select("deal_size", "rows", "sales", share.alias("share"))
 
 
 def _top(grouped: DataFrame, order: list, k: int) -> DataFrame:

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json import has_member, member_is_null, member_text, null_status_marker
-from orderlake.operators.latest import distinct_positions
+from orderlake.functions.json import decode_columns, has_member, member_is_null, member_text, null_status_marker
 from orderlake.operators.scan import prior_max
 from orderlake.session import new_run_dir, prepare
 from orderlake.sources import raw
@@ -186,44 +185,40 @@ def producer_retry_duplicates(log: DataFrame) -> DataFrame:
     )
 
 
-def _reconcile_table(log: DataFrame, table: raw.RawTable, landed: DataFrame) -> DataFrame:
-    topic_log = log.where(F.col("topic") == table.topic)
-    starts = topic_log.groupBy("partition").agg(F.min("offset").alias("_lo"))
-    ends = landed.groupBy("partition").agg(F.max("offset").alias("_hi"))
-    bounds = starts.join(ends, "partition")
-    in_range = (F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi"))
-
-    recs = with_payload(topic_log).join(bounds, "partition").where(in_range)
-    recs = recs.where(decodable(recs))
-    data = [n for n, _ in table.columns]
-    from orderlake.functions.json import decode_columns
-
-    log_rows = recs.select("partition", "offset", *[
-        c.alias(f"l_{n}") for c, n in zip(decode_columns("parsed", table.columns), data)
-    ], F.lit(True).alias("_in_log"))
-    all_log = topic_log.join(bounds, "partition").where(in_range).select(
-        "partition", "offset", F.lit(True).alias("_retained")
-    )
-    rows = distinct_positions(landed, *[c for c in landed.columns if c not in ("partition", "offset")]).join(bounds, "partition").where(in_range).select(
-        "partition", "offset", *[F.col(n).alias(f"r_{n}") for n in data], F.lit(True).alias("_landed")
-    )
-    differs = reduce(lambda a, b: a | b, [~F.col(f"l_{n}").eqNullSafe(F.col(f"r_{n}")) for n in data])
-    compared = log_rows.join(rows, ["partition", "offset"], "full_outer").join(
-        all_log, ["partition", "offset"], "left"
-    )
+def landed_topic_reconcile(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Positions where landed rows and retained records disagree.
+
+    One join on the position compares all topics, so every record is decoded
+    once.  Records that can't be decoded take part in it: rows at their
+    positions are not missing from the log.
+    """
+    position = ["topic", "partition", "offset"]
+    types = dict(column for t in RAW_TABLES for column in t.columns)
+    topics_with = {n: [t.topic for t in RAW_TABLES if n in dict(t.columns)] for n in types}
+    log = log.where(F.col("topic").isin([t.topic for t in RAW_TABLES]))
+    landed = reduce(DataFrame.unionByName, [
+        tables[t.name].select(F.lit(t.topic).alias("topic"), "partition", "offset", *[
+            (F.col(n) if t.topic in topics_with[n] else F.lit(None).cast(kind)).alias(n) for n, kind in types.items()
+        ]) for t in RAW_TABLES
+    ])
+    starts = log.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"))
+    ends = landed.groupBy("topic", "partition").agg(F.max("offset").alias("_hi"))
+    # One row for each topic partition.
+    bounds = F.broadcast(starts.join(ends, ["topic", "partition"]))
+    overlap = lambda rows: rows.join(bounds, ["topic", "partition"]).where("offset BETWEEN _lo AND _hi")
+
+    recs = with_payload(overlap(log))
+    members = zip(types, decode_columns("parsed", list(types.items())))
+    sent = recs.select(*position, decodable(recs).alias("_decodable"), F.struct(*[
+        F.when(F.col("topic").isin(topics_with[n]), value).alias(n) for n, value in members
+    ]).alias("_sent"))
+    rows = overlap(landed).select(*position, F.struct(*types).alias("_landed")).distinct()
     issue = (
-        F.when(F.col("_in_log") & F.col("_landed").isNull(), "missing")
-        .when(F.col("_in_log") & F.col("_landed") & differs, "differs")
-        .when(F.col("_landed") & F.col("_retained").isNull(), "not_in_log")
+        F.when(F.col("_decodable").isNull(), "not_in_log")
+        .when(F.col("_decodable") & F.col("_landed").isNull(), "missing")
+        .when(F.col("_decodable") & ~F.col("_sent").eqNullSafe(F.col("_landed")), "differs")
     )
-    return compared.select(
-        F.lit(table.topic).alias("topic"), "partition", "offset", issue.alias("issue")
-    ).where(F.col("issue").isNotNull())
-
-
-def landed_topic_reconcile(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Positions where landed rows and retained records disagree."""
-    return reduce(DataFrame.unionByName, [_reconcile_table(log, t, tables[t.name]) for t in RAW_TABLES])
+    return sent.join(rows, position, "full_outer").select(*position, issue.alias("issue")).where("issue IS NOT NULL").distinct()
 
 
 def incident_recovery_coverage(log: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import io
 import re
 
 from orderlake.plans.approximate import sales_quantiles_by_product_line
-from orderlake.plans.dashboards import status_counts
+from orderlake.plans.dashboards import deal_size_mix, status_counts
 from orderlake.plans.entities import price_above_msrp_lines
 from orderlake.plans.model import order_model
 from orderlake.plans.topics import landed_topic_reconcile, late_record_report, topic_lag
@@ -45,3 +45,13 @@ def test_building_a_report_starts_no_job(spark, sf_small):
     order_model(tables), status_counts(tables), topic_lag(log, tables), landed_topic_reconcile(log, tables)
     late_record_report(log), sales_quantiles_by_product_line(tables), price_above_msrp_lines(tables)
     assert len(tracker.getJobIdsForGroup("building")) == before
+
+
+def test_reports_read_their_tables_once_or_twice(spark, sf_small):
+    prepare(spark)
+    tables, log = read_raw(spark, sf_small), read_log(spark, f"{sf_small}/topic_log.parquet")
+    scans = lambda df, name: len(re.findall(rf"^Location: .*/{name}\.parquet", formatted_plan(df), re.M))
+    assert scans(deal_size_mix(tables), "raw_orderline") == 1
+    # The bounds of each topic partition are broadcast to both sides; the
+    # second broadcast reuses the first when the plan runs.
+    assert scans(landed_topic_reconcile(log, tables), "topic_log") == 3

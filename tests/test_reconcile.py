@@ -44,3 +44,19 @@ def test_missing_differs_and_not_in_log(spark):
     # 9 is undecodable (no issue), 4 lies before the log, 12 after the landed end,
     # 10 is landed with no retained record.
     assert got == [(6, "differs"), (7, "missing"), (8, "not_in_log"), (10, "not_in_log")]
+
+
+def test_members_of_other_tables_and_repeated_positions(spark):
+    # Order events made up for the test; "city" is no column of their table.
+    log = _log(spark, [
+        ("OrderEventStream", 0, 0, b"O1", b'{"orderID":"O1","city":"Oslo"}'),
+        ("OrderEventStream", 0, 1, b"O2", b'{"orderID":"O2"}'),
+        ("CustomerEventStream", 0, 1, b"C1", b'{"customerID":"C1","city":"Oslo"}'),
+    ])
+    tables = {t.name: _empty(spark, t) for t in raw.RAW_TABLES}
+    tables[raw.ORDER.name] = spark.createDataFrame([
+        ("O1", None, None, None, 0, 0, "order"),
+        ("O2", "X", None, None, 1, 0, "order"), ("O2", "Y", None, None, 1, 0, "order"),
+    ], raw.ORDER.schema)
+    got = [tuple(r) for r in landed_topic_reconcile(log, tables).collect()]
+    assert got == [("OrderEventStream", 0, 1, "differs")]
