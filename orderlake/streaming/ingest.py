@@ -59,6 +59,8 @@ class Lander:
         self.tag = batch_tag(checkpoint)
         self.after_batch = after_batch
         self.stats_dir = f"{catalog.root}/ingest-stats/{self.tag}"
+        # First batch that this run landed itself.
+        self.first_batch: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = f"ingest {self.tag}:{batch_id}"
@@ -69,6 +71,8 @@ class Lander:
 
     def land(self, batch: DataFrame, batch_id: int, key: str) -> None:
         """Write the batch once, and count from what was written."""
+        if self.first_batch is None:
+            self.first_batch = batch_id
         recs = with_payload(batch).withColumn("table", _label_of_topic())
         landed = decodable(recs) & F.col("table").isNotNull()
         folder = f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}"
@@ -77,10 +81,11 @@ class Lander:
             F.when(landed, F.col("table")).otherwise(REJECTED).alias("_t"),
         ).write.mode("overwrite").partitionBy("_t").parquet(folder)
         columns = ", ".join(f"{n} {t}" for n, t in WIDE_COLUMNS)
-        written = self.catalog.spark.read.schema(f"{columns}, partition int, topic string, _t string").parquet(folder)
+        written = self.catalog.spark.read.schema(f"{columns}, offset bigint, partition int, topic string, _t string").parquet(folder)
         # One row for each topic partition: its rows, and how many have each column.
         counts = written.groupBy("topic", "partition", "_t").agg(
-            F.count(F.lit(1)).alias("records"), *[F.count(n).alias(n) for n, _ in WIDE_COLUMNS]
+            F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_offset"),
+            *[F.count(n).alias(n) for n, _ in WIDE_COLUMNS],
         )
         counts.write.mode("overwrite").parquet(f"{self.stats_dir}/batch={batch_id}")
         seen = self.catalog.spark.read.schema(counts.schema).parquet(f"{self.stats_dir}/batch={batch_id}").where(
@@ -96,17 +101,22 @@ class Lander:
             self.catalog.add_batches(additions, self.branch, "append", key)
 
     def stats(self, spark: SparkSession) -> DataFrame:
-        """Per topic partition: records read and records landed by this query."""
-        schema = "topic string, partition int, _t string, records bigint"
+        """Per topic partition: records read and records landed by this query
+        since its checkpoint began, the rows among them that this run
+        ``appended``, and the ``next_offset`` to read."""
+        schema = "topic string, partition int, _t string, records bigint, next_offset bigint, batch bigint"
         try:
             df = spark.read.schema(schema).parquet(self.stats_dir)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             df = spark.createDataFrame([], schema)  # no batch yet
+        landed = F.col("_t") != REJECTED
+        this_run = F.lit(False) if self.first_batch is None else F.col("batch") >= self.first_batch
+        rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("records"))), F.lit(0))
         return df.groupBy("topic", "partition").agg(
-            F.sum("records").alias("records"),
-            F.coalesce(F.sum(F.when(F.col("_t") != REJECTED, F.col("records"))), F.lit(0)).alias("decoded"),
+            F.sum("records").alias("records"), rows(landed).alias("decoded"),
+            rows(landed & this_run).alias("appended"), F.max("next_offset").alias("next_offset"),
         )
 
 

@@ -6,6 +6,8 @@ checkpoints, and returns what it landed or rebuilt.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,6 @@ def _paths(data_dir: str) -> tuple[str, str]:
 def landed_high_water_starts(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Replay start per retained topic partition: one past the last landed
     offset of its raw table there, or the first retained offset if none."""
-    from functools import reduce
-
     marks = reduce(DataFrame.unionByName, [
         tables[t.name].groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
         .withColumn("topic", F.lit(t.topic))
@@ -58,6 +58,24 @@ def stream_ingest_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     return read_landed(catalog, raw.ORDER)
 
 
+def resume_ingest(spark: SparkSession, log: str | DataFrame, work_dir: str) -> DataFrame:
+    """Land what ``log`` gained since the last run in ``work_dir``, then stop.
+
+    Returns one row per topic partition read so far: the rows that this run
+    ``appended``, all rows ``landed`` in the topic's table, and the
+    ``next_offset`` to read, which counts skipped records too."""
+    prepare(spark)
+    catalog = Catalog.create(spark, work_dir, {})
+    read = ingest(spark, log, catalog, f"{catalog.root}/checkpoints/ingest").stats(spark)
+    landed = reduce(DataFrame.unionByName, [
+        read_landed(catalog, t).groupBy("partition").agg(F.count(F.lit(1)).alias("landed")).withColumn("topic", F.lit(t.topic))
+        for t in raw.RAW_TABLES if catalog.exists(t.name)
+    ], spark.createDataFrame([], "topic string, partition int, landed bigint"))
+    return read.join(landed, ["topic", "partition"], "left").select(
+        "topic", "partition", "appended", F.coalesce("landed", F.lit(0)).alias("landed"), "next_offset"
+    )
+
+
 def stream_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume ingest from the sink's committed positions and rebuild the order
     model after every micro-batch; returns the final model."""

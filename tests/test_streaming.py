@@ -11,7 +11,7 @@ from orderlake.sources import raw
 from orderlake.sources.catalog import Catalog
 from orderlake.sources.topics import read_log
 from orderlake.streaming.ingest import Lander, from_positions, ingest, read_landed
-from orderlake.streaming.jobs import stream_ingest_job
+from orderlake.streaming.jobs import resume_ingest, stream_ingest_job
 from orderlake.streaming.monitors import run_monitor, status_event_counts, stream_status_counts_job
 from orderlake.streaming.recovery import (
     STAGING_TOPIC, patched, read_topic, recover_from_offset_job, stage_stream, validate_and_republish, wrapped,
@@ -133,6 +133,23 @@ def test_jobs_resume_in_their_work_folder(spark, sf_small, scratch):
         assert first and normalise(job(spark, sf_small, folder).toPandas()) == first
 
 
+def test_stopped_ingest_goes_on_where_it_ended(spark, sf_small, scratch):
+    whole = Catalog.create(spark, f"{scratch}/whole", {})
+    ingest(spark, os.path.join(sf_small, "topic_log.parquet"), whole, f"{scratch}/whole/cp")
+    log = read_log(spark, os.path.join(sf_small, "topic_log.parquet"))
+    middle, runs = F.col("offset") % 2 == 0, []
+    for part in (middle, ~middle):
+        log.where(part).write.mode("append").parquet(f"{scratch}/log")
+        runs.append(resume_ingest(spark, f"{scratch}/log", f"{scratch}/work").collect())
+    runs.append(resume_ingest(spark, f"{scratch}/log", f"{scratch}/work").collect())
+    first, second, third = [{(r.topic, r.partition): r for r in run} for run in runs]
+    assert sum(r.appended for r in first.values()) > 0
+    for key, r in second.items():
+        assert r.landed == r.appended + (first[key].appended if key in first else 0)
+        assert (third[key].appended, third[key].landed, third[key].next_offset) == (0, r.landed, r.next_offset)
+    assert landed(Catalog.create(spark, f"{scratch}/work", {})) == landed(whole)
+
+
 def test_start_positions_become_conditions_of_the_scan(spark, sf_small):
     log = read_log(spark, os.path.join(sf_small, "topic_log.parquet"))
     starts = log.groupBy("topic", "partition").agg((F.max("offset") - 3).alias("start_offset"))
