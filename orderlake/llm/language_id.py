@@ -31,8 +31,8 @@ TYPICAL_SHARE = 0.3
 CHUNK = 1_000_000
 UNDETERMINED = "und"
 
-# Which code points are letters; the last entry stands for all above.
-_IS_LETTER = np.array([chr(i).isalpha() for i in range(0x10000)] + [True])
+# Which code points are letters.
+_IS_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,7 +135,7 @@ def _grams(text: str) -> Iterator[tuple[np.ndarray, bool]]:
     for start in range(0, len(text), CHUNK):
         part = text[max(0, start - GRAM + 1) : start + CHUNK].lower()
         codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
-        is_letter = _IS_LETTER[np.minimum(codes, len(_IS_LETTER) - 1)]
+        is_letter = _IS_LETTER[codes]
         codes = np.where(is_letter, codes, 32)
         codes = np.concatenate([[32], codes[(codes != 32) | np.append(True, codes[:-1] != 32)], [32] * (GRAM - 2)])
         codes = codes.astype(np.uint64)

@@ -28,6 +28,12 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_symbols_beyond_the_basic_plane_are_no_letters():
+    has_letter = lambda text: any(letter for _, letter in language_id._grams(text))
+    assert not has_letter("😀 🎉🎉")
+    assert has_letter("𠀀") and has_letter("😀 a")
+
+
 def test_nothing_to_learn_from(spark):
     model = language_id.learn(documents(spark, {1: "some text"}).where("false"))
     assert by_id(language_id.identify(documents(spark, {1: "some text"}), model))[1]["lang_pred"] == "und"
