@@ -8,6 +8,7 @@ pieces that reach it, which is all that a count needs.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose counts a task remembers.
@@ -54,16 +56,29 @@ class UnigramCounter:
     def unknown_score(self) -> float:
         return min(score for _, score in self.pieces) - UNKNOWN_PENALTY
 
+    @cached_property
+    def words_are_separate(self) -> bool:
+        """Whether no token can reach from a word into the spaces after it."""
+        return any(text == SPACE for text, _ in self.pieces) and not any(
+            re.search(f"[^{SPACE}]{SPACE}", text) for text, _ in self.pieces
+        )
+
     def count(self, text: str | None) -> int:
-        """Tokens of a text: each word takes the space before it, and the text
-        starts with one."""
+        """Tokens of a text, which starts with a space.  Each word is counted
+        with all spaces before it, as pieces may hold several; if pieces reach
+        across words, the text is counted as a whole."""
         if not text:
             return 0
+        text = text.replace(" ", SPACE)
+        if not text.startswith(SPACE):
+            text = SPACE + text
+        if not self.words_are_separate:
+            return self.count_word(text)
         cache, n = self.cache, 0
-        for word in text[text.startswith(" ") :].split(" "):
+        for word in WORD.findall(text):
             tokens = cache.get(word)
             if tokens is None:
-                tokens = self.count_word(SPACE + word)
+                tokens = self.count_word(word)
                 if len(word) <= CACHED_LENGTH:
                     if len(cache) >= CACHED_WORDS:
                         cache.clear()

@@ -12,7 +12,7 @@ def reference(pieces, byte_fallback):
     lowest = min(s for _, s in pieces)
     unknown = [(t, lowest) for t, _ in unknown]
     tokenizer = Tokenizer(models.Unigram([*unknown, *pieces], unk_id=0, byte_fallback=byte_fallback))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
     return tokenizer
 
 
@@ -33,7 +33,7 @@ def test_counts_equal_the_tokenizers_on_ties_and_unknown_characters():
 
 def test_counts_equal_the_tokenizers_on_a_large_vocabulary():
     pieces = tokens.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    texts = ["The quick brown fox, jumps over 12 lazy dogs.\nAgain!", " leading", "two  spaces ", "Überraschung für señor ☃ 漢字", "x" * 500]
+    texts = ["The quick brown fox, jumps over 12 lazy dogs.\nAgain!", " leading", "two  spaces ", "def f(x):\n        return  x\n" + " " * 37 + "y", "Überraschung für señor ☃ 漢字", "x" * 500]
     check(pieces, texts, True)
 
 
