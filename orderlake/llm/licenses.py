@@ -79,6 +79,32 @@ def _features(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words + _pairs(words)), np.int64) % BUCKETS
 
 
+TEMPLATE_PAIRS = {p for texts in TEMPLATES.values() for t in texts for p in _pairs(_words(t))}
+# No notice has more words between its first and last line, comment marks included.
+REACH = 2 * max(len(_words(t)) for texts in TEMPLATES.values() for t in texts)
+
+
+def _windows(lines: list[list[bytes]]) -> Iterator[tuple[int, int, list[bytes]]]:
+    """``(first line, last line, words)`` of each line and of each run of
+    adjacent lines that a notice may be wrapped over.
+
+    Blank lines end a run.  Of a run's outer lines, only the words within a
+    notice's reach count, and runs without a template's word pairs are left out.
+    """
+    for first, words in enumerate(lines):
+        if not words:
+            continue
+        yield first, first, words
+        run, inner = words[-REACH:], 0
+        for last in range(first + 1, len(lines)):
+            if not lines[last] or inner > REACH:
+                break
+            joined = run + lines[last][:REACH]
+            if len(TEMPLATE_PAIRS.intersection(_pairs(joined))) > 1:
+                yield first, last, joined
+            run, inner = run + lines[last], inner + len(lines[last])
+
+
 @dataclass(frozen=True)
 class LicenseClassifier:
     families: list[str]
@@ -86,23 +112,30 @@ class LicenseClassifier:
     threshold: float
 
     def scan(self, text: str | None) -> list[tuple[int, str, float, float]]:
-        """``(paragraph, family, probability, similarity)`` of each notice."""
-        paragraphs = [_words(p) for p in (text or "").split("\n")]
-        numbers = [i for i, words in enumerate(paragraphs) if words]
-        if not numbers:
+        """``(paragraph, family, probability, similarity)`` of each notice.
+
+        Where runs of lines overlap, the one most similar to a template
+        stands, and of equally similar ones the shortest."""
+        windows = list(_windows([_words(p) for p in (text or "").split("\n")]))
+        if not windows:
             return []
-        features = [_features(paragraphs[i]) for i in numbers]
+        features = [_features(words) for _, _, words in windows]
         starts = np.cumsum([0, *map(len, features[:-1])])
         scores = np.add.reduceat(self.weights[np.concatenate(features)], starts)
         scores /= np.sqrt([len(f) for f in features])[:, None]
         chances = _softmax(scores)
         best = chances.argmax(1)
-        out = []
+        found = []
         for k in np.flatnonzero((best > 0) & (chances.max(1) >= self.threshold)):
-            family = self.families[best[k]]
-            if (alike := similarity(paragraphs[numbers[k]], family)) >= MIN_SIMILARITY:
-                out.append((numbers[k], family, float(chances[k, best[k]]), alike))
-        return out
+            (first, last, words), family = windows[k], self.families[best[k]]
+            if (alike := similarity(words, family)) >= MIN_SIMILARITY:
+                found.append((-alike, last - first, first, family, float(chances[k, best[k]])))
+        out, taken = [], set()
+        for unlike, more, first, family, chance in sorted(found):
+            if taken.isdisjoint(lines := range(first, first + more + 1)):
+                taken.update(lines)
+                out.append((first, family, chance, -unlike))
+        return sorted(out)
 
 
 def similarity(words: list[bytes], family: str) -> float:
@@ -174,7 +207,8 @@ def find_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """A row for each licence notice in ``docs (doc_id, text)``: ``doc_id,
     paragraph, family, probability, similarity``.
 
-    Paragraphs are lines, numbered from 0.  NULL and empty texts have no
+    ``paragraph`` is the number, from 0, of the line where the notice starts;
+    it may go on over the next lines.  NULL and empty texts have no
     notice.  Repeated rows give repeated notices.  Other columns are ignored.
     """
 

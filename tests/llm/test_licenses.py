@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from orderlake.llm import licenses
 from tests.llm.rows import documents, with_clashing_columns
@@ -17,6 +18,19 @@ def test_finds_held_out_notices_and_no_others(spark):
     assert all(0 < r["probability"] <= 1 and r["similarity"] >= licenses.MIN_SIMILARITY for r in found)
 
 
+def test_finds_wrapped_notices(spark):
+    rng = random.Random(3)
+    prose = lambda n=12: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    classifier = licenses.learn(documents(spark, {i: prose() + "\n" + prose() for i in range(300)}))
+    for family, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            for width in (40, 72):
+                wrapped = textwrap.wrap(text, width)
+                found = classifier.scan("\n".join([prose(), *wrapped, prose(), "", prose()]))
+                assert [x[:2] for x in found] == [(1, family)], (found, wrapped)
+    assert [x[:2] for x in classifier.scan("Released under the MIT License.\nReleased under the BSD License.")] == [(0, "mit"), (1, "bsd")]
+
+
 def test_empty_table(spark):
     empty = documents(spark, {})
     assert licenses.find_licenses(empty, licenses.learn(empty)).count() == 0
