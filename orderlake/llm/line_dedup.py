@@ -1,126 +1,127 @@
 """Removal of lines that repeat, exactly or within a few edits, across a corpus.
 
-Lines within ``max_edits`` edits of each other are found by a segment join: if
-a line is cut into one segment more than there are edits, at least one segment
-is free of edits and appears in the other line, close to its own place.  Lines
-are filed under their segments and looked up by the substrings that could match
-them for each possible length.  Pairs found this way are verified by a banded
-bit-parallel edit distance.
+How many edits two lines may differ by grows with their length.  A line is cut
+into one segment more than there are edits, half of them placed from its start
+and half from its end.  Either from the start or from the end, some segment is
+then free of edits and has no more edits before it than there are segments
+before it, so it has moved by at most that many places.  Lines are filed under
+pieces of each segment, taken at places chosen such that any such move brings
+two of them together.  Pairs that share a piece are verified by edit distance.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import stored
 from orderlake.llm.text import WORD_CHARACTER, let
 
-MAX_EDITS = 1
 # Shorter lines are compared exactly: a single edit makes them another line.
 MIN_CHARACTERS = 20
+# Edits allowed from each length on; beyond, two more for each half as long again.
+EDITS_FROM_LENGTH = {20: 1, 45: 3, 80: 5, 120: 7}
+# Lengths are divided into bands, each half as long again as the one before, up
+# to this length; pieces are as long as the shortest line of a band allows.
+BAND_GROWTH, LAST_BAND = 1.5, 1_000_000
+# The edit distance takes time with the square of the length, so longer texts
+# first lose the beginning and end that they share.
+LONG_TEXT = 2_000
+# A key's lowest bits say how many edits its band allows.
+EDIT_BITS = 8
 # One edit changes the number of letters of each class by one at most, so lines
 # with a larger difference are never a pair.
 LETTER_CLASSES = ("[aeiou]", "[nrst]", "[dhl]")
 CLASS_BITS = 21
-# Pieces compared before the edit distance is computed.
-PIECES = 16
 
 
-def within_edits(left: Column, right: Column, max_edits: int) -> Column:
+def within_edits(left: Column, right: Column, max_edits: int | Column) -> Column:
     """Whether two texts differ by at most ``max_edits`` insertions, deletions
-    or replacements of one character.
-
-    State ``d`` is a row of bits, one for each diagonal at most ``max_edits``
-    from the main one; a set bit means that the texts' beginnings match there
-    with ``d`` edits.  Each character of ``right`` moves all diagonals at once.
-    """
-    width = 2 * max_edits + 1
-    mask = (1 << width) - 1
-    bits = lambda c: c.bitwiseAND(F.lit(mask).cast("long"))
-
-    def closed(rows: list[Column]) -> Column:
-        """Rows with characters of ``left`` skipped: one diagonal up for one edit."""
-        out = [rows[0]]
-        for row in rows[1:]:
-            out.append(bits(row.bitwiseOR(F.shiftleft(out[-1], 1))))
-        return F.array(*out)
-
-    def advance(state: Column, character: Column, i: Column, a: Column) -> Column:
-        same = reduce(Column.bitwiseOR, [
-            F.when((F.get(a, i + (k - max_edits)) == character), F.lit(1 << k).cast("long")).otherwise(F.lit(0).cast("long"))
-            for k in range(width)
-        ])
-        rows = []
-        for d in range(max_edits + 1):
-            row = F.get(state, F.lit(d)).bitwiseAND(same)
-            if d:
-                fewer = F.get(state, F.lit(d - 1))
-                row = row.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
-            rows.append(row)
-        return closed(rows)
-
-    zero, start = F.lit(0).cast("long"), F.lit(1 << max_edits).cast("long")
-    gap = F.char_length(left) - F.char_length(right)
-    reached = let(F.split(left, ""), lambda a: let(F.split(right, ""), lambda b: F.aggregate(
-        F.sequence(F.lit(0), F.size(b) - 1), closed([start] + [zero] * max_edits),
-        lambda state, i: let(F.get(b, i), lambda character: advance(state, character, i, a)),
-    )))
-    last = F.get(reached, F.lit(max_edits))
-    any_row = F.aggregate(reached, zero, lambda x, row: x.bitwiseOR(row)) if max_edits else last
-    return F.when(F.abs(gap) > max_edits, False).when(
-        (F.char_length(left) == 0) | (F.char_length(right) == 0), F.greatest(F.char_length(left), F.char_length(right)) <= max_edits
-    ).otherwise(F.expr("true") & (F.call_function("getbit", any_row, (gap + max_edits).cast("int")) == 1))
-
-
-def _pieces_agree(left: Column, right: Column, max_edits: int) -> Column:
-    """Whether all but ``max_edits`` of the left text's pieces stand in the
-    right text at most that many places away, as they must within that many
-    edits.  Costs little next to the edit distance."""
-    length, places = F.char_length(left), range(-max_edits, max_edits + 1)
-    agreeing = F.lit(0)
-    for i in range(PIECES):
-        start, end = (F.floor(length * k / PIECES).cast("int") for k in (i, i + 1))
-        piece = F.substring(left, start + 1, end - start)
-        # A place before the text's beginning would count from its end.
-        near = [(start + s >= 0) & (piece == F.substring(right, start + 1 + s, end - start)) for s in places]
-        agreeing = agreeing + reduce(Column.__or__, near).cast("int")
-    return agreeing >= PIECES - max_edits
-
-
-def _segments(length: Column, max_edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and length of each segment of a line of ``length``."""
-    parts = max_edits + 1
-    edges = [F.floor(length * i / parts).cast("int") for i in range(parts + 1)]
-    return [(edges[i], edges[i + 1] - edges[i]) for i in range(parts)]
-
-
-def _filed(line: Column, length: Column, max_edits: int) -> list[Column]:
-    """A line's own segments as hashes of (line length, number, characters)."""
-    return [
-        F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size))
-        for i, (start, size) in enumerate(_segments(length, max_edits))
-    ]
-
-
-def _looked_up(line: Column, length: Column, max_edits: int) -> list[Column]:
-    """Hashes under which a line of the same length or shorter by at most
-    ``max_edits`` would be filed if it shared a segment.
-
-    Edits before the segment and edits after it both move it, and together
-    they are at most ``max_edits``, which leaves few places to look.
-    """
-    keys = []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for i, (start, size) in enumerate(_segments(other, max_edits)):
-            rest = max_edits - i
-            for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
-                if shorter or shift:
-                    keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + 1 + shift, size)))
-    return keys
+    or replacements of one character."""
+    limit = F.lit(max_edits) if isinstance(max_edits, int) else max_edits
+    near = lambda a, b: F.call_function("levenshtein", a, b, limit) >= 0
+    ends_cut = let(_without_common_start(F.struct(left.alias("a"), right.alias("b"))), lambda x: let(
+        _without_common_start(F.struct(F.reverse(x["a"]).alias("a"), F.reverse(x["b"]).alias("b"))),
+        lambda y: near(y["a"], y["b"]),
+    ))
+    return F.when(F.char_length(left) > LONG_TEXT, ends_cut).otherwise(near(left, right))
+
+
+def _without_common_start(texts: Column) -> Column:
+    """Two texts ``(a, b)`` without most of the beginning that they share,
+    which leaves their distance as it is."""
+    def cut(x: Column) -> Column:
+        shorter = F.least(F.char_length(x["a"]), F.char_length(x["b"]))
+        shared = F.aggregate(F.array(*[F.lit(1 << k) for k in range(24, 7, -1)]), F.lit(0), lambda done, n: F.when(
+            (done + n <= shorter) & (x["a"].substr(done + 1, n) == x["b"].substr(done + 1, n)), done + n
+        ).otherwise(done))
+        return let(shared, lambda n: F.struct(*[x[c].substr(n + 1, F.char_length(x[c])).alias(c) for c in "ab"]))
+
+    return let(texts, cut)
+
+
+def bands(max_edits: int | None, min_characters: int) -> list[tuple[int, int]]:
+    """``(shortest length, allowed edits)`` of each band of lengths.  With
+    ``max_edits``, all bands allow as many."""
+    edges = {min_characters}
+    if max_edits is None:
+        edges |= {n for n in EDITS_FROM_LENGTH if n > min_characters}
+    while (last := max(edges)) < LAST_BAND:
+        edges.add(int(last * BAND_GROWTH) + 1)
+    out, grown = [], max(EDITS_FROM_LENGTH.values())
+    for edge in sorted(edges):
+        if max_edits is not None:
+            out.append((edge, max_edits))
+        elif edge <= max(EDITS_FROM_LENGTH):
+            out.append((edge, max((k for n, k in EDITS_FROM_LENGTH.items() if n <= edge), default=1)))
+        else:
+            grown += 2
+            out.append((edge, grown))
+    return out
+
+
+def _marks(reach: int) -> list[int]:
+    """Few numbers from 0 to ``reach`` whose differences are all numbers up to
+    ``reach``."""
+    step = max(1, round((reach / 2) ** 0.5 + 0.3))
+    return sorted({*range(min(step, reach + 1)), *range(2 * step - 1, reach, step), reach})
+
+
+def pieces(shortest: int, edits: int) -> tuple[int, list[tuple[int, int]]]:
+    """Length of a band's pieces, and ``(segment, place)`` of each.  Places
+    count from 1 at the line's start and from -1 at its end.  Without edits only
+    equal lines match, which takes no pieces."""
+    if not edits:
+        return 0, []
+    halves = [(edits + 2) // 2, (edits + 1) // 2]
+    size = max(0, (shortest - sum(sum(range(n)) for n in halves)) // (edits + 1))
+    out = []
+    for side, segments in enumerate(halves):
+        start = 0
+        for i in range(segments):
+            out += [(2 * i + side, -(start + m + size) if side else start + m + 1) for m in _marks(i)]
+            start += size + i
+    return size, out
+
+
+def _keys(line: Column, length: Column, all_bands: list[tuple[int, int]]) -> Column:
+    """Hashes of a line's pieces.  A line just above a band is filed there too,
+    as it may be a variant of a line inside."""
+    table = []
+    for number, (shortest, edits) in enumerate(all_bands):
+        size, places = pieces(shortest, edits)
+        end = all_bands[number + 1][0] + edits if number + 1 < len(all_bands) else (1 << 31) - 1
+        table.append({"number": number, "shortest": shortest, "end": end, "edits": edits, "size": size,
+                      "places": [{"segment": i, "place": p} for i, p in places]})
+    schema = "array<struct<number:int,shortest:int,end:int,edits:bigint,size:int,places:array<struct<segment:int,place:int>>>>"
+    own = F.filter(F.from_json(F.lit(json.dumps(table)), schema), lambda b: (length >= b["shortest"]) & (length < b["end"]))
+    return F.array_distinct(F.flatten(F.transform(own, lambda b: F.transform(b["places"], lambda x: F.shiftleft(
+        F.xxhash64(b["number"], x["segment"], line.substr(x["place"], b["size"])), EDIT_BITS
+    ).bitwiseOR(b["edits"])))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -131,31 +132,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """``(doc_id, removed)`` for the documents of ``docs (doc_id, text)`` that
     lose lines; ``removed`` holds their numbers, from 0, in order.
 
     Of equal lines, the first stays: the one in the document with the smallest
     ``doc_id``, and there the topmost.  A line of at least ``min_characters``
-    is also removed, wherever it stands, if a line within ``max_edits`` edits
-    first appeared before it.  Lines without a word always stay.  NULL and
-    empty texts lose nothing, and rows without a ``doc_id`` take no part.  Lines
-    count as equal if a 64-bit hash and the length agree.  A ``doc_id`` is taken
-    to name one text, though its row may be repeated.
+    is also removed, wherever it stands, if a line within the allowed edits
+    first appeared before it.  The shorter line's length says how many are
+    allowed (see ``bands``), unless ``max_edits`` does.  Lines without a word
+    always stay.  NULL and empty texts lose nothing, and rows without a
+    ``doc_id`` take no part.  Lines count as equal if a 64-bit hash and the
+    length agree.  A ``doc_id`` is taken to name one text, though its row may be
+    repeated.
     """
     lines = _lines(docs)
     counts = [F.char_length("line") - F.char_length(F.regexp_replace("line", c, "")) for c in LETTER_CLASSES]
     letters = reduce(Column.bitwiseOR, [F.shiftleft(n.cast("long"), CLASS_BITS * k) for k, n in enumerate(counts)])
     long_enough = F.col("length") >= min_characters
-    keys = lambda found: F.when(long_enough, F.array(*found(F.col("line"), F.col("length"), max_edits)))
+    keys = _keys(F.col("line"), F.col("length"), bands(max_edits, min_characters))
     distinct = stored(
-        lines.select("doc_id", "at", "id", "length", F.when(long_enough, letters).alias("letters"),
-                     keys(_filed).alias("filed"), keys(_looked_up).alias("looked_up"))
-        .groupBy("id", "length", "letters", "filed", "looked_up")
+        lines.select("doc_id", "at", "id", "length", F.when(long_enough, letters).alias("letters"), keys.alias("keys"))
+        .groupBy("id", "length", "letters", "keys")
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")),
         "lines",
     )
-    late = _late_variants(lines, distinct, max_edits).withColumn("variant", F.lit(True))
+    late = _late_variants(lines, distinct).withColumn("variant", F.lit(True))
     removable = distinct.select("id", "length", "n", "first.*").join(late, ["doc_id", "at"], "left").where(
         "n > 1 OR variant"
     ).select("id", "length", F.struct("doc_id", "at").alias("first"), "variant")
@@ -166,30 +168,46 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
     )
 
 
-def _late_variants(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+def _late_variants(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(doc_id, at)`` of first appearances of lines that have a verified
     variant which came before.
 
-    A line goes by the place of its first appearance, which takes less room in
-    the join than its hash.
+    A line goes by the place of its first appearance, which takes less room
+    than its hash.  Each line is compared with the first line under each of its
+    keys, and only if none of those is a variant with the others before it: a
+    large group of variants is mostly settled by its first lines.
     """
+    by_place = Window.partitionBy("key").orderBy("doc", "at")
+    shared = stored(
+        distinct.select(F.explode("keys").alias("key"), F.col("first.doc_id").alias("doc"), F.col("first.at").alias("at"), "letters")
+        .select("*", F.first(F.struct("doc", "at", "letters")).over(by_place).alias("leader"))
+        .where("doc <> leader.doc OR at <> leader.at"),
+        "shared-pieces",
+    )
+    edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int")
+    count = lambda letters, k: F.shiftright(letters, CLASS_BITS * k).bitwiseAND(F.lit((1 << CLASS_BITS) - 1))
+    alike = lambda a, b: reduce(Column.__and__, [F.abs(count(a, k) - count(b, k)) <= edits for k in range(len(LETTER_CLASSES))])
 
-    def side(keys: Column, name: str) -> DataFrame:
-        return distinct.where("filed IS NOT NULL").select(
-            F.explode(keys).alias("key"), F.col("first.doc_id").alias(f"{name}_doc"), F.col("first.at").alias(f"{name}_at"),
-            F.col("length").alias(f"{name}_length"), F.col("letters").alias(f"{name}_letters"),
-        )
-
-    count = lambda name, k: F.shiftright(F.col(f"{name}_letters"), CLASS_BITS * k).bitwiseAND(F.lit((1 << CLASS_BITS) - 1))
-    alike = reduce(Column.__and__, [F.abs(count("a", k) - count("b", k)) <= max_edits for k in range(len(LETTER_CLASSES))])
+    with_leader = shared.where(alike(F.col("letters"), F.col("leader.letters"))).select(
+        F.col("doc").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc").alias("b_doc"),
+        F.col("leader.at").alias("b_at"), edits.alias("edits"),
+    )
+    settled = stored(_verified(lines, with_leader), "line-variants")
+    open_lines = shared.join(settled.toDF("doc", "at"), ["doc", "at"], "left_anti").select(
+        "key", F.col("doc").alias("a_doc"), F.col("at").alias("a_at"), F.col("letters").alias("a_letters")
+    )
+    earlier = shared.select("key", F.col("doc").alias("b_doc"), F.col("at").alias("b_at"), F.col("letters").alias("b_letters"))
     a_later = (F.col("a_doc") > F.col("b_doc")) | ((F.col("a_doc") == F.col("b_doc")) & (F.col("a_at") > F.col("b_at")))
-    # Lines of one length find each other from both sides; one is enough.
-    once = (F.col("a_length") > F.col("b_length")) | ((F.col("a_length") == F.col("b_length")) & a_later)
-    pairs = stored(
-        side(F.array_distinct(F.concat("filed", "looked_up")), "a").join(side(F.col("filed"), "b"), "key").where(once & alike)
-        .select("a_doc", "a_at", "b_doc", "b_at").distinct(),
-        "line-pairs",
+    others = open_lines.join(earlier, "key").where(a_later & alike(F.col("a_letters"), F.col("b_letters"))).select(
+        "a_doc", "a_at", "b_doc", "b_at", edits.alias("edits")
     )
+    return settled.union(_verified(lines, others))
+
+
+def _verified(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """``(doc_id, at)`` of the lines ``a`` of ``found (a_doc, a_at, b_doc, b_at,
+    edits)`` that are within the edits of their ``b``."""
+    pairs = stored(found.groupBy("a_doc", "a_at", "b_doc", "b_at").agg(F.max("edits").alias("edits")), "line-pairs")
     places = lambda name: pairs.select(F.col(f"{name}_doc").alias("doc_id"), F.col(f"{name}_at").alias("at"))
     texts = stored(
         lines.select("doc_id", "at", "line").join(places("a").union(places("b")).distinct(), ["doc_id", "at"]), "line-texts"
@@ -197,13 +215,11 @@ def _late_variants(lines: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
     both = pairs
     for name in "ab":
         both = both.join(texts.toDF(f"{name}_doc", f"{name}_at", f"{name}_line"), [f"{name}_doc", f"{name}_at"])
-    line_pair = F.col("a_line"), F.col("b_line")
-    near = F.when(_pieces_agree(*line_pair, max_edits), within_edits(*line_pair, max_edits)).otherwise(False)
-    later = [F.when(a_later, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")) for c in ("doc", "at")]
-    return both.where(near).select(*later).toDF("doc_id", "at").distinct()
+    near = within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
+    return both.where(near).select("a_doc", "a_at").toDF("doc_id", "at").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """``docs`` with the same rows and columns and the repeated lines taken
     out of ``text``.
 

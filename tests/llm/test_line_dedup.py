@@ -54,6 +54,29 @@ def test_matches_all_pairs(spark):
         assert r["text"] == "\n".join(x for k, x in enumerate(texts[i].split("\n")) if k not in found.get(i, [])) and r["source"] == "a"
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(4)
+    texts, expected = {}, set()
+    for shortest, edits in dedup.bands(None, dedup.MIN_CHARACTERS)[:10]:
+        for more in (0, 0, 1):
+            for length in (shortest + 2 * edits, int(shortest * 1.4)):
+                line = "".join(rng.choices("abcdefghijklmnop ", k=length))
+                changed = edited(rng, line, edits + more)
+                allowed = max(k for n, k in dedup.bands(None, dedup.MIN_CHARACTERS) if n <= min(len(line), len(changed)))
+                texts |= {len(texts): line, len(texts) + 1: changed}
+                if distance(line, changed) <= allowed:
+                    expected.add(len(texts) - 1)
+    sentence = "the committee met in the town hall and agreed to publish its yearly report on {} before the end of the month of May"
+    texts |= {9000: sentence.format("roads"), 9001: sentence.format("rail")}
+    assert set(by_id(dedup.repeated_lines(documents(spark, texts)))) == expected | {9001}
+
+
+def test_pieces_meet_after_any_allowed_move():
+    for reach in range(30):
+        marks = dedup._marks(reach)
+        assert {a - b for a in marks for b in marks if a >= b} == set(range(reach + 1))
+
+
 def test_edit_distance_on_random_pairs(spark):
     rng = random.Random(9)
     pairs = [("".join(rng.choices("abé", k=rng.randint(0, 9))), "".join(rng.choices("abé", k=rng.randint(0, 9)))) for _ in range(1500)]
