@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    decontamination, language_id, licenses, line_dedup, mixing, personal_data, quality_rules, simhash_dedup,
+    decontamination, language_id, licenses, line_dedup, mixing, packing, personal_data, quality_rules, simhash_dedup,
     token_counts, warc_archive,
 )
 from orderlake.session import new_run_dir
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,17 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items repeated in the documents."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document, or piece of a long one, in training
+    sequences.
+
+    ``tokenizer`` is a ``tokenizers`` JSON file; by default the one named
+    ``PACKING_TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE), encoding="utf-8") as file:
+        pieces = packing.token_pieces(_table(spark, folder, "documents"), file.read())
+    return packing.pack(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    ))
