@@ -7,13 +7,16 @@ DataFrame.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    decontamination, language_id, licenses, line_dedup, mixing, packing, personal_data, quality_rules, simhash_dedup,
-    token_counts, warc_archive,
+    conversation_trie, decontamination, language_id, licenses, line_dedup, mixing, packing, personal_data, quality_rules,
+    simhash_dedup, token_counts, warc_archive,
 )
 from orderlake.session import new_run_dir
 
@@ -113,3 +116,35 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     return packing.pack(pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     ))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, with a digest of the ids that end at
+    each node."""
+    return with_end_digests(*conversation_trie.prefix_trie(turns, conversations))
+
+
+def with_end_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The nodes of a trie, each with the digest of its ``ends`` as one list."""
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, hashed = None, None
+        for batch in batches:
+            done = []
+            for own, ids in zip(batch["node"], batch["ids"]):
+                text = ",".join(map(str, ids)).encode()
+                if own == node:
+                    hashed.update(b"," + text)
+                else:
+                    done += [(node, hashed.hexdigest())] if hashed else []
+                    node, hashed = own, sha256(text)
+            yield pd.DataFrame(done, columns=["node", "ends_sha256"])
+        if hashed:
+            yield pd.DataFrame([(node, hashed.hexdigest())], columns=["node", "ends_sha256"])
+
+    # Lists of a node meet in one task but pass through it one by one.
+    digests = ends.repartition("node").sortWithinPartitions("node", "shard").mapInPandas(digest, "node binary, ends_sha256 string")
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
