@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    conversation_trie, decontamination, language_id, licenses, line_dedup, mixing, packing, personal_data, quality_rules,
-    simhash_dedup, token_counts, warc_archive,
+    conversation_repair, conversation_trie, decontamination, language_id, licenses, line_dedup, mixing, packing,
+    personal_data, quality_rules, simhash_dedup, token_counts, warc_archive,
 )
 from orderlake.session import new_run_dir
 
@@ -148,3 +148,26 @@ def with_end_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """How each conversation was damaged and repaired, with a digest of its
+    repaired turns."""
+    names = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, hashed = None, None
+        for batch in batches:
+            done = []
+            for place, role, text, *about in zip(*[batch[c] for c in ("place", "role", "text", *names)]):
+                if place == 0:
+                    done += [(*now, hashed.hexdigest())] if now else []
+                    now, hashed = about, sha256()
+                else:
+                    hashed.update(f"{chr(10) if place > 1 else ''}{role}:{text}".encode("utf-8", "surrogatepass"))
+            yield pd.DataFrame(done, columns=[*names, "repaired_sha256"])
+        if now:
+            yield pd.DataFrame([(*now, hashed.hexdigest())], columns=[*names, "repaired_sha256"])
+
+    kinds = ", ".join(f"{n} {'string' if n == 'audit' else 'long'}" for n in names)
+    return conversation_repair.repair(turns, conversations).mapInPandas(digest, f"{kinds}, repaired_sha256 string")
