@@ -67,7 +67,7 @@ class Lander:
         if not self.catalog.committed(key):
             self.land(batch, batch_id, key)
         if self.after_batch is not None:
-            self.after_batch(self.catalog, batch_id)
+            self.after_batch(self, batch_id)
 
     def land(self, batch: DataFrame, batch_id: int, key: str) -> None:
         """Write the batch once, and count from what was written."""
@@ -100,6 +100,12 @@ class Lander:
         if additions:
             self.catalog.add_batches(additions, self.branch, "append", key)
 
+    def arrived(self, batch_id: int) -> dict[str, DataFrame]:
+        """The rows that one batch added to each raw table."""
+        columns = ", ".join(f"`{n}` {t}" for n, t in (*WIDE_COLUMNS, *raw.POSITION_COLUMNS))
+        rows = self.catalog.spark.read.schema(f"{columns}, _t string").parquet(f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}")
+        return {t.name: rows.where(F.col("_t") == t.label).select(*[n for n, _ in t.all_columns]) for t in raw.RAW_TABLES}
+
     def stats(self, spark: SparkSession) -> DataFrame:
         """Per topic partition: records read and records landed by this query
         since its checkpoint began, the rows among them that this run

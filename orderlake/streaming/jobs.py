@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans.maintenance import run_backfill
-from orderlake.plans.model import order_model
+from orderlake.plans.model import MODEL_COLUMNS, ORDER_MODEL_LEGACY_STATUS_SQL, ORDER_MODEL_SQL, order_model
 from orderlake.plans.topics import INCIDENT_START
 from orderlake.session import prepare
 from orderlake.sources import raw
 from orderlake.sources.catalog import MAIN, Catalog
 from orderlake.sources.topics import log_bounds, read_commits, read_log, resume_positions
-from orderlake.streaming.ingest import ingest, read_landed
-from orderlake.streaming.runner import batch_tag
+from orderlake.streaming.ingest import FILES_PER_BATCH, Lander, ingest, read_landed
+from orderlake.streaming.model_table import ModelTable
 
-# The model rebuild runs on a fixed trigger interval.
+# The model is refreshed on a fixed trigger interval.
 REFRESH_INTERVAL = "10 seconds"
 
 
@@ -76,24 +76,38 @@ def resume_ingest(spark: SparkSession, log: str | DataFrame, work_dir: str) -> D
     )
 
 
-def stream_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume ingest from the sink's committed positions and rebuild the order
-    model after every micro-batch; returns the final model."""
+def follow_orders(
+    spark: SparkSession, data_dir: str, job: str, work_dir: str | None = None,
+    interval: str = REFRESH_INTERVAL, files_per_batch: int = FILES_PER_BATCH,
+) -> ModelTable:
+    """Build the stored order model of the landed tables, then resume ingest
+    from the sink's committed positions and refresh the model after each
+    micro-batch.  With the same ``work_dir``, a later run continues."""
     prepare(spark)
     log_path, commits_path = _paths(data_dir)
-    catalog = Catalog.for_data_folder(spark, data_dir, "stream-model-refresh")
+    catalog = Catalog.for_data_folder(spark, data_dir, job, work_dir)
     starts = resume_positions(read_log(spark, log_path), read_commits(spark, commits_path), raw.SINK_GROUP)
-    checkpoint = f"{catalog.root}/checkpoints/refresh"
-    tag = batch_tag(checkpoint)
+    model = ModelTable(catalog)
+    model.build()
 
-    def rebuild(cat: Catalog, batch_id: int) -> None:
-        cat.write("model", order_model(cat.tables()), key=f"model {tag}:{batch_id}")
+    def refresh(lander: Lander, batch_id: int) -> None:
+        model.refresh(lander.arrived(batch_id), f"{lander.tag}:{batch_id}")
+
+    ingest(spark, log_path, catalog, f"{catalog.root}/checkpoints/refresh", starts=starts, after_batch=refresh,
+           processing_time=interval, max_files_per_trigger=files_per_batch)
+    return model
+
+
+def stream_model_refresh_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The order model after all retained records have arrived, kept current
+    from batch to batch."""
+    return follow_orders(spark, data_dir, "stream-model-refresh", work_dir).read().select(*MODEL_COLUMNS)
 
-    ingest(spark, log_path, catalog, checkpoint, starts=starts, after_batch=rebuild,
-           processing_time=REFRESH_INTERVAL)
-    if not catalog.exists("model"):
-        rebuild(catalog, -1)
-    return catalog.read("model")
+
+def order_model_changes_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Model rows that the newly arrived records added (``change`` > 0) or
+    removed (< 0), for systems that are fed from the model."""
+    return follow_orders(spark, data_dir, "order-model-changes", work_dir).changes()
 
 
 def stream_rewind_replay_job(spark: SparkSession, data_dir: str, as_of: str = INCIDENT_START) -> DataFrame:
@@ -174,8 +188,6 @@ _AFTER_START = (
 
 
 def _model_over_extended(status_from: str, starts_cte: str) -> str:
-    from orderlake.plans.model import ORDER_MODEL_LEGACY_STATUS_SQL, ORDER_MODEL_SQL
-
     model = ORDER_MODEL_SQL if status_from == "order" else ORDER_MODEL_LEGACY_STATUS_SQL
     ctes = [starts_cte]
     for t in raw.RAW_TABLES:
@@ -186,6 +198,11 @@ def _model_over_extended(status_from: str, starts_cte: str) -> str:
 
 STREAM_INGEST_SQL = decoded_topic_sql(raw.ORDER)
 STREAM_MODEL_REFRESH_SQL = _model_over_extended("order", _starts_sql(None))
+ORDER_MODEL_CHANGES_SQL = f"""
+SELECT {", ".join(MODEL_COLUMNS)}, CAST(sum(n) AS BIGINT) AS change
+FROM (SELECT *, -1 AS n FROM ({ORDER_MODEL_SQL}) UNION ALL SELECT *, 1 AS n FROM ({STREAM_MODEL_REFRESH_SQL}))
+GROUP BY ALL HAVING sum(n) <> 0
+"""
 ROLLBACK_AND_REPLAY_SQL = _model_over_extended("status", """starts AS (
         SELECT b.topic, b."partition", coalesce(m.next, b.log_start) AS start_offset
         FROM (SELECT topic, "partition", min("offset") AS log_start FROM topic_log GROUP BY ALL) b

@@ -63,6 +63,7 @@ CASES = [
     (branching.migrate_on_branch_job, branching.MIGRATE_ON_BRANCH_SQL),
     (streams.stream_ingest_job, streams.STREAM_INGEST_SQL),
     (streams.stream_model_refresh_job, streams.STREAM_MODEL_REFRESH_SQL),
+    (streams.order_model_changes_job, streams.ORDER_MODEL_CHANGES_SQL),
     (streams.stream_rewind_replay_job, streams.STREAM_REWIND_REPLAY_SQL),
     (streams.rollback_and_replay_job, streams.ROLLBACK_AND_REPLAY_SQL),
     (monitors.stream_status_counts_job, monitors.STREAM_STATUS_COUNTS_SQL),
