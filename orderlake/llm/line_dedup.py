@@ -33,10 +33,25 @@ BAND_GROWTH, LAST_BAND = 1.5, 1_000_000
 LONG_TEXT = 2_000
 # A key's lowest bits say how many edits its band allows.
 EDIT_BITS = 8
-# One edit changes the number of letters of each class by one at most, so lines
-# with a larger difference are never a pair.
-LETTER_CLASSES = ("[aeiou]", "[nrst]", "[dhl]")
-CLASS_BITS = 21
+# One edit takes at most one of these letters away and adds another, so lines
+# whose numbers of letters differ by more in total are never a pair.  Of each
+# number, the lowest bits are enough: they can only make the difference smaller.
+LETTERS = "etanohrisdlucmg"
+LETTER_BITS = 4
+
+
+def letter_counts(line: Column) -> Column:
+    """How often a line has each of ``LETTERS``, packed into one number."""
+    count = lambda letter: (F.char_length(line) - F.char_length(F.replace(line, F.lit(letter), F.lit("")))).cast("long")
+    low = lambda n: n.bitwiseAND(F.lit((1 << LETTER_BITS) - 1))
+    return reduce(Column.bitwiseOR, [F.shiftleft(low(count(letter)), LETTER_BITS * i) for i, letter in enumerate(LETTERS)])
+
+
+def alike(a: Column, b: Column, edits: Column) -> Column:
+    """False if the letters alone say that two lines differ by more edits."""
+    size = 1 << LETTER_BITS
+    apart = [(F.shiftright(a, LETTER_BITS * i) - F.shiftright(b, LETTER_BITS * i)).bitwiseAND(F.lit(size - 1)) for i in range(len(LETTERS))]
+    return reduce(Column.__add__, [F.least(d, size - d) for d in apart]) <= 2 * edits
 
 
 def within_edits(left: Column, right: Column, max_edits: int | Column) -> Column:
@@ -147,18 +162,14 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters
     repeated.
     """
     lines = _lines(docs)
-    counts = [F.char_length("line") - F.char_length(F.regexp_replace("line", c, "")) for c in LETTER_CLASSES]
-    letters = reduce(Column.bitwiseOR, [F.shiftleft(n.cast("long"), CLASS_BITS * k) for k, n in enumerate(counts)])
-    long_enough = F.col("length") >= min_characters
-    keys = _keys(F.col("line"), F.col("length"), bands(max_edits, min_characters))
     distinct = stored(
-        lines.select("doc_id", "at", "id", "length", F.when(long_enough, letters).alias("letters"), keys.alias("keys"))
-        .groupBy("id", "length", "letters", "keys")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")),
+        lines.groupBy("id", "length").agg(F.min(F.struct("doc_id", "at", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("id", "length", "n", "first.*"),
         "lines",
     )
-    late = _late_variants(lines, distinct).withColumn("variant", F.lit(True))
-    removable = distinct.select("id", "length", "n", "first.*").join(late, ["doc_id", "at"], "left").where(
+    keys = _keys(F.col("line"), F.col("length"), bands(max_edits, min_characters))
+    late = _late_variants(distinct.where(F.col("length") >= min_characters), keys).withColumn("variant", F.lit(True))
+    removable = distinct.select("id", "length", "n", "doc_id", "at").join(late, ["doc_id", "at"], "left").where(
         "n > 1 OR variant"
     ).select("id", "length", F.struct("doc_id", "at").alias("first"), "variant")
     kept = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.at") == F.col("at")) & F.col("variant").isNull()
@@ -168,54 +179,50 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters
     )
 
 
-def _late_variants(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _late_variants(distinct: DataFrame, keys: Column) -> DataFrame:
     """``(doc_id, at)`` of first appearances of lines that have a verified
     variant which came before.
 
-    A line goes by the place of its first appearance, which takes less room
-    than its hash.  Each line is compared with the first line under each of its
-    keys, and only if none of those is a variant with the others before it: a
-    large group of variants is mostly settled by its first lines.
+    A line goes by the place of its first appearance.  Each is compared with the
+    first line under each of its keys, and only if none of those is a variant
+    with the others before it whose letters are alike: a large group of variants
+    is mostly settled by its first lines.
     """
-    by_place = Window.partitionBy("key").orderBy("doc", "at")
+    by_place = Window.partitionBy("key").orderBy("doc_id", "at")
     shared = stored(
-        distinct.select(F.explode("keys").alias("key"), F.col("first.doc_id").alias("doc"), F.col("first.at").alias("at"), "letters")
-        .select("*", F.first(F.struct("doc", "at", "letters")).over(by_place).alias("leader"))
-        .where("doc <> leader.doc OR at <> leader.at"),
+        distinct.select(F.explode(keys).alias("key"), "doc_id", "at")
+        .select("*", F.first(F.struct("doc_id", "at")).over(by_place).alias("leader"))
+        .where("doc_id <> leader.doc_id OR at <> leader.at"),
         "shared-pieces",
     )
-    edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int")
-    count = lambda letters, k: F.shiftright(letters, CLASS_BITS * k).bitwiseAND(F.lit((1 << CLASS_BITS) - 1))
-    alike = lambda a, b: reduce(Column.__and__, [F.abs(count(a, k) - count(b, k)) <= edits for k in range(len(LETTER_CLASSES))])
-
-    with_leader = shared.where(alike(F.col("letters"), F.col("leader.letters"))).select(
-        F.col("doc").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc").alias("b_doc"),
-        F.col("leader.at").alias("b_at"), edits.alias("edits"),
+    places = shared.select("doc_id", "at").union(shared.select("leader.*")).distinct()
+    texts = stored(
+        distinct.select("doc_id", "at", "line").join(places, ["doc_id", "at"]).withColumn("letters", letter_counts(F.col("line"))),
+        "shared-lines",
     )
-    settled = stored(_verified(lines, with_leader), "line-variants")
-    open_lines = shared.join(settled.toDF("doc", "at"), ["doc", "at"], "left_anti").select(
-        "key", F.col("doc").alias("a_doc"), F.col("at").alias("a_at"), F.col("letters").alias("a_letters")
+    edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int").alias("edits")
+    with_leader = shared.select(
+        F.col("doc_id").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc_id").alias("b_doc"), F.col("leader.at").alias("b_at"), edits
     )
-    earlier = shared.select("key", F.col("doc").alias("b_doc"), F.col("at").alias("b_at"), F.col("letters").alias("b_letters"))
+    settled = stored(_verified(texts, with_leader), "line-variants")
+    letters = texts.select("doc_id", "at", "letters")
+    unsettled = shared.join(settled, ["doc_id", "at"], "left_anti").join(letters, ["doc_id", "at"])
+    earlier = shared.join(letters, ["doc_id", "at"])
+    named = lambda df, name: df.select("key", *[F.col(c).alias(f"{name}_{n}") for c, n in (("doc_id", "doc"), ("at", "at"), ("letters", "letters"))])
     a_later = (F.col("a_doc") > F.col("b_doc")) | ((F.col("a_doc") == F.col("b_doc")) & (F.col("a_at") > F.col("b_at")))
-    others = open_lines.join(earlier, "key").where(a_later & alike(F.col("a_letters"), F.col("b_letters"))).select(
-        "a_doc", "a_at", "b_doc", "b_at", edits.alias("edits")
-    )
-    return settled.union(_verified(lines, others))
+    others = named(unsettled, "a").join(named(earlier, "b"), "key").select("*", edits).where(
+        a_later & alike(F.col("a_letters"), F.col("b_letters"), F.col("edits"))
+    ).select("a_doc", "a_at", "b_doc", "b_at", "edits")
+    return settled.union(_verified(texts, others))
 
 
-def _verified(lines: DataFrame, found: DataFrame) -> DataFrame:
+def _verified(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``(doc_id, at)`` of the lines ``a`` of ``found (a_doc, a_at, b_doc, b_at,
     edits)`` that are within the edits of their ``b``."""
-    pairs = stored(found.groupBy("a_doc", "a_at", "b_doc", "b_at").agg(F.max("edits").alias("edits")), "line-pairs")
-    places = lambda name: pairs.select(F.col(f"{name}_doc").alias("doc_id"), F.col(f"{name}_at").alias("at"))
-    texts = stored(
-        lines.select("doc_id", "at", "line").join(places("a").union(places("b")).distinct(), ["doc_id", "at"]), "line-texts"
-    )
-    both = pairs
+    both = found.groupBy("a_doc", "a_at", "b_doc", "b_at").agg(F.max("edits").alias("edits"))
     for name in "ab":
-        both = both.join(texts.toDF(f"{name}_doc", f"{name}_at", f"{name}_line"), [f"{name}_doc", f"{name}_at"])
-    near = within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
+        both = both.join(texts.toDF(f"{name}_doc", f"{name}_at", f"{name}_line", f"{name}_letters"), [f"{name}_doc", f"{name}_at"])
+    near = alike(F.col("a_letters"), F.col("b_letters"), F.col("edits")) & within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
     return both.where(near).select("a_doc", "a_at").toDF("doc_id", "at").distinct()
 
 
