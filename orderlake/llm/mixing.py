@@ -3,7 +3,9 @@
 Every source gets a number of words to contribute.  Whole copies of its
 documents are taken first; the rest is a sample in which every document has
 the same chance, drawn so that the sampled words and the number of sampled
-documents both come out at their expected totals.
+documents both come out at their expected totals.  At most two documents of a
+source are left over in the end; they give the words still missing, each a part
+of its text.
 """
 
 from __future__ import annotations
@@ -56,7 +58,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     takes: ``doc_id, source, size, source_size, target, taken``.
 
     ``size`` is the number of words in the text (NULL: 0), ``taken`` a whole
-    multiple of it.  A NULL source is a source of its own.  Repeated rows are
+    multiple of it, but for up to two documents of a source that are taken in
+    part.  A NULL source is a source of its own.  Repeated rows are
     drawn one by one.  Reruns give the same mix.  An empty table gives an empty
     result.  Other columns are ignored.
 
@@ -80,26 +83,26 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float
     drawn = draw_balanced(units, max((r["n"] for r in sources), default=0))
     return drawn.select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("size") * (F.col("copies") + F.round("chance").cast("long"))).alias("taken"),
+        F.round(F.col("size") * (F.col("copies") + F.col("chance"))).cast("long").alias("taken"),
     )
 
 
 def draw_balanced(units: DataFrame, largest: int) -> DataFrame:
-    """``units`` with ``chance`` moved to 0 or 1, balanced within each
-    ``source``.
+    """``units`` with ``chance`` moved to 0 or 1 for all but two of each
+    ``source``, balanced within it.
 
     ``units`` has ``doc_id``, ``source``, ``size``, ``n`` (rows of the source)
     and ``chance``.  Each source is divided into blocks; a block settles all
     but two of its documents, and those meet in the blocks of the next step,
-    until one block of each source is left and settles everything.
+    until one block of each source is left.
     """
     settled, open_units, rows, largest = None, units, F.col("n"), max(largest, 1)
     while True:
         blocks = F.ceil(rows / F.lit(BLOCK))
         last = largest <= BLOCK
         flown = stored(
-            open_units.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("last", blocks <= 1)
-            .groupBy("source", "block").applyInPandas(_settle, _with_block(units)).drop("block", "last"),
+            open_units.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+            .groupBy("source", "block").applyInPandas(_settle, _with_block(units)).drop("block"),
             "mix-draw",
         )
         if last:
@@ -110,23 +113,23 @@ def draw_balanced(units: DataFrame, largest: int) -> DataFrame:
 
 
 def _with_block(units: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in units.schema) + ", block long, last boolean"
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in units.schema) + ", block long"
 
 
 def _settle(block: pd.DataFrame) -> pd.DataFrame:
-    """Settle a block's documents; all of them in a source's last block."""
+    """Settle all but two of a block's documents."""
     block = block.sort_values(["size", "doc_id"], ignore_index=True)
     seed = np.random.default_rng([len(block), int(block["size"].sum()) & 0xFFFFFFFF, int(block["block"].iloc[0])])
-    return block.assign(chance=flight(block["size"].tolist(), block["chance"].tolist(), seed, bool(block["last"].iloc[0])))
+    return block.assign(chance=flight(block["size"].tolist(), block["chance"].tolist(), seed))
 
 
-def flight(sizes: list[int], chances: list[float], random: np.random.Generator, land: bool) -> list[float]:
+def flight(sizes: list[int], chances: list[float], random: np.random.Generator) -> list[float]:
     """Move chances to 0 or 1 in random steps that keep each one's expectation,
     the sum of the chances, and the sum of chance times size.
 
     Three open documents always leave one direction free of both sums; a step
-    along it ends where one of them is settled.  The last two have none: with
-    ``land`` they are settled by the number of documents alone.
+    along it ends where one of them is settled.  The last two have none and stay
+    open.
     """
     chances, hand = list(chances), []
     draws = iter(random.random(len(chances) + 3).tolist())
@@ -147,9 +150,4 @@ def flight(sizes: list[int], chances: list[float], random: np.random.Generator,
             scale = max(a, b, c) - min(a, b, c)
             step(hand, [(b - c) / scale, (c - a) / scale, (a - b) / scale] if scale else [1.0, -1.0, 0.0])
             hand = [k for k in hand if 0 < chances[k] < 1]
-    if land and len(hand) == 2:
-        step(hand, [1.0, -1.0])
-        hand = [k for k in hand if 0 < chances[k] < 1]
-    if land and hand:
-        step(hand, [1.0])
     return chances

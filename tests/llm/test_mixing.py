@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import mixing
+from orderlake.llm.queries import source_mix
 from tests.llm.rows import documents, with_clashing_columns
 
 
@@ -24,8 +25,9 @@ def test_mix_meets_targets_and_repeats(spark, monkeypatch):
     assert all(r["size"] == len(rows[r["doc_id"]][1].split()) for r in first)
     for source in ("a", "b", None):
         own = [r for r in first if r["source"] == source]
-        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=120)
-    assert all(r["taken"] <= 2 * r["size"] and (not r["size"] or r["taken"] % r["size"] == 0) for r in first)
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=2)
+        assert sum(r["taken"] % r["size"] != 0 for r in own if r["size"]) <= 2
+    assert all(r["taken"] <= 2 * r["size"] for r in first)
 
 
 def test_small_and_empty_tables(spark):
@@ -36,9 +38,17 @@ def test_small_and_empty_tables(spark):
 
 def test_flight_keeps_both_totals_and_every_chance():
     sizes = [3, 50, 7, 7, 900, 12, 1, 0, 40, 33, 21, 5]
-    drawn = np.array([mixing.flight(sizes, [0.3] * 12, np.random.default_rng(s), False) for s in range(3000)])
+    drawn = np.array([mixing.flight(sizes, [0.3] * 12, np.random.default_rng(s)) for s in range(3000)])
     assert np.allclose(drawn.sum(1), 0.3 * 12) and np.allclose(drawn @ sizes, 0.3 * sum(sizes), atol=1e-4)
     assert ((drawn > 0) & (drawn < 1)).sum(1).max() <= 2
     assert np.allclose(drawn.mean(0), 0.3, atol=0.05)
-    landed = np.array([mixing.flight(sizes, [0.3] * 12, np.random.default_rng(s), True) for s in range(3000)])
-    assert set(landed.ravel()) == {0.0, 1.0} and np.allclose(landed.mean(0), 0.3, atol=0.05)
+
+
+def test_every_source_meets_its_target_in_words(spark, sf_small):
+    rows = source_mix(spark, sf_small).collect()
+    sources = {r["doc_id"]: r["source"] for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    taken, target = {}, {}
+    for r in rows:
+        source = sources[r["doc_id"]]
+        taken[source], target[source] = taken.get(source, 0) + r["taken"], r["target"]
+    assert all(abs(taken[s] - target[s]) <= 2 for s in taken)
