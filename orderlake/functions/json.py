@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # The substring the order repair stream looks for (no blank after the colon).
 NULL_STATUS_MARKER = '"status":null'
 
+# Follows a payload while it is parsed; no payload holds this text.
+END_MARKER = "end-of-payload-6f1d2c"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,10 +34,12 @@ def parse_payload(text: str | Column) -> Column:
     """Parse JSON text into a VARIANT; invalid JSON or NULL gives NULL.
 
     Spark's parser stops after the first complete value.  The text is parsed as
-    a member that another one follows, so anything after its value is an error.
+    the first element of a list that ends with a marker: if anything follows its
+    value, the marker isn't the second element.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')))
-    return F.when(F.try_variant_get(whole, "$.end", "int") == 1, F.try_variant_get(whole, "$.value", "variant"))
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END_MARKER}"]')))
+    complete = (F.try_variant_get(whole, "$[1]", "string") == END_MARKER) & ~_col(text).contains(END_MARKER)
+    return F.when(complete, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def is_json_object(text: str | Column, parsed: str | Column) -> Column:

@@ -36,6 +36,9 @@ from orderlake.streaming.runner import batch_tag, run_available
 RECOVERY_TOPIC = "order-recovery"
 STAGING_TOPIC = "OrderEventRecovery"
 LOG_TABLE = "topic_log"
+# Which staged records each run of a publication took.
+PUBLISHED_TABLE = "published_ranges"
+PUBLISHED_RANGE = "run int, partition int, from_offset bigint, to_offset bigint"
 
 
 def _status_rows(statuses: DataFrame) -> DataFrame:
@@ -172,10 +175,12 @@ def validate_and_republish(catalog: Catalog, staged_topic: str, target_table: st
     """Gate everything staged, then publish it or nothing.
 
     The gate reads the whole staged topic before any write: it passes only if
-    no staged event lacks a status.  If it passes, the staged records are
-    appended to ``target_topic`` in their source partitions (one commit,
-    keyed so a rerun publishes nothing twice).  Returns per partition with
-    staged events: staged, null_status, published, end_offset.
+    no staged event lacks a status.  If it passes, the staged records that no
+    earlier run published are appended to ``target_topic`` in their source
+    partitions.  Which ones these are is recorded under ``key`` first, so a run
+    that failed in between is completed by the next, and nothing is published
+    twice.  Returns per partition with staged events: staged, null_status,
+    published, end_offset.
     """
     staged = catalog.read(staged_topic)
     checked = staged.select(
@@ -187,12 +192,7 @@ def validate_and_republish(catalog: Catalog, staged_topic: str, target_table: st
     )
     passed = per.where(F.col("null_status") > 0).isEmpty()
     if passed:
-        records = checked.select(
-            F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-            "partition", F.col("offset").alias("_src_offset"),
-            F.lit(0).cast("bigint").alias("_s_offset"), F.lit(0).alias("_s_partition"),
-        )
-        append_to_topic(catalog, target_table, target_topic, records, key)
+        _publish_new(catalog, staged, target_table, target_topic, key)
     ends = (
         catalog.read(target_table).where(F.col("topic") == target_topic)
         .groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
@@ -202,6 +202,34 @@ def validate_and_republish(catalog: Catalog, staged_topic: str, target_table: st
     )
 
 
+def _publish_new(catalog: Catalog, staged: DataFrame, target_table: str, target_topic: str, key: str) -> None:
+    """Append the staged records after the last recorded range.
+
+    A range is one row for each staged partition: few rows, whatever was staged."""
+    catalog.create_table(PUBLISHED_TABLE, catalog.spark.createDataFrame([], PUBLISHED_RANGE).schema)
+
+    def publish(run: int) -> None:
+        own = catalog.read(PUBLISHED_TABLE).where(F.col("run") == run).select(F.col("partition").alias("_p"), "from_offset", "to_offset")
+        inside = (F.col("partition") == F.col("_p")) & (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("to_offset"))
+        append_to_topic(catalog, target_table, target_topic, staged.join(F.broadcast(own), inside).select(
+            F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+            "partition", F.col("offset").alias("_src_offset"),
+            F.lit(0).cast("bigint").alias("_s_offset"), F.lit(0).alias("_s_partition"),
+        ), f"{key}:{run}")
+
+    last = catalog.read(PUBLISHED_TABLE).agg(F.max("run")).first()[0]
+    if last is not None:
+        publish(last)  # does nothing unless that run failed before it published
+    run = 0 if last is None else last + 1
+    known = catalog.read(PUBLISHED_TABLE).groupBy("partition").agg(F.max("to_offset").alias("from_offset"))
+    new = staged.groupBy("partition").agg((F.max("offset") + 1).alias("to_offset")).join(known, "partition", "left").select(
+        F.lit(run).alias("run"), "partition", F.coalesce("from_offset", F.lit(0)).cast("bigint").alias("from_offset"), "to_offset"
+    ).where("to_offset > from_offset")
+    if not new.isEmpty():
+        catalog.write(PUBLISHED_TABLE, new, mode="append")
+        publish(run)
+
+
 def validate_and_republish_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage status-patched order events from the pre-incident position, gate
     on none lacking a status, and publish them to the order topic."""

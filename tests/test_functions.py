@@ -38,9 +38,9 @@ def test_marker_and_member_text(spark):
 
 def test_text_after_the_value_is_invalid_and_repeated_members_are_not(spark):
     prepare(spark)
-    rows = [('{"status":"a"} x',), ('{"status":"a"}{"b":2}',), ('{"status":"a","status":"b"}',), (' {"status":"c"} ',), ("",)]
+    rows = [('{"status":"a"} x',), ('{"status":"a"}{"b":2}',), ('{"status":"a","status":"b"}',), (' {"status":"c"} ',), ("",), ('{"status":"a"},"b":2',), ('{"status":"a"},"b"',), ('{"status":"a"}] x',)]
     out = spark.createDataFrame(rows, "value string").select(member_text(parse_payload("value"), "status")).collect()
-    assert [r[0] for r in out] == [None, None, "b", "c", None]
+    assert [r[0] for r in out] == [None, None, "b", "c", None, None, None, None]
 
 
 def test_object_and_member_presence(spark):

@@ -3,7 +3,9 @@ folder and on the folder with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from orderlake.plans import approximate, audits, branching, dashboards, entities, histories, maintenance, model, topics
+from orderlake.plans import (
+    approximate, audits, branching, customers, dashboards, entities, histories, maintenance, model, profiles, topics,
+)
 from orderlake.streaming import jobs as streams
 from orderlake.streaming import ingest_once, late_status, monitors, recovery, schemas
 from tests.compare import assert_same_rows
@@ -41,6 +43,10 @@ CASES = [
     (histories.order_lines_at_purchase_job, histories.ORDER_LINES_AT_PURCHASE_SQL),
     (histories.products_bought_together_job, histories.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (histories.recovery_topic_audit_job, histories.RECOVERY_TOPIC_AUDIT_SQL),
+    (customers.customer_retention_job, customers.CUSTOMER_RETENTION_SQL),
+    (customers.erase_deleted_customers_job, customers.ERASE_DELETED_CUSTOMERS_SQL),
+    (profiles.topic_member_profile_job, profiles.TOPIC_MEMBER_PROFILE_SQL),
+    (profiles.replay_starting_offsets_job, profiles.REPLAY_STARTING_OFFSETS_SQL),
     (topics.topic_scan_multi_job, topics.TOPIC_SCAN_MULTI_SQL),
     (topics.topic_lag_job, topics.TOPIC_LAG_SQL),
     (topics.consumer_group_lag_job, topics.CONSUMER_GROUP_LAG_SQL),

@@ -14,7 +14,7 @@ from orderlake.streaming.ingest import Lander, from_positions, ingest, read_land
 from orderlake.streaming.jobs import resume_ingest, stream_ingest_job
 from orderlake.streaming.monitors import run_monitor, status_event_counts, stream_status_counts_job
 from orderlake.streaming.recovery import (
-    STAGING_TOPIC, patched, read_topic, recover_from_offset_job, stage_stream, validate_and_republish, wrapped,
+    STAGING_TOPIC, append_to_topic, patched, read_topic, recover_from_offset_job, stage_stream, validate_and_republish, wrapped,
 )
 from tests.compare import normalise
 
@@ -125,6 +125,14 @@ def test_passed_gate_publishes_once_after_the_end(spark, scratch):
     assert [r.offset for r in published] == [12, 13]
     assert '"status":"PAID"' in published[0].value.decode()
 
+    # One more made-up event is staged later: only it is added.
+    more = spark.createDataFrame([("o3", '{"orderID":"o3","status":"PAID"}', 0, 9, 0, 0)], "key string, value string, partition int, _src_offset long, _s_offset long, _s_partition int")
+    append_to_topic(cat, STAGING_TOPIC, STAGING_TOPIC, more, "staged later")
+    for _ in range(2):
+        report = validate_and_republish(cat, STAGING_TOPIC, "topic_log", "OrderEventStream", "publish-1")
+        assert (report.first().staged, report.first().end_offset) == (3, 15)
+    assert [r.key.decode() for r in cat.read("topic_log").where("offset = 14").collect()] == ["o3"]
+
 
 def test_jobs_resume_in_their_work_folder(spark, sf_small, scratch):
     for job in (stream_ingest_job, recover_from_offset_job, stream_status_counts_job):
