@@ -20,11 +20,12 @@ from orderlake.sources import raw
 from orderlake.sources.catalog import Catalog, SchemaChangeError
 from orderlake.sources.topics import decodable, read_log, stream_log, with_payload
 from orderlake.streaming.ingest import FILES_PER_BATCH
-from orderlake.streaming.runner import batch_tag, run_available
+from orderlake.streaming.runner import run_available
 
-KINDS_SCHEMA = "topic string, column_name string, records_with bigint, kinds array<string>"
-# Types of a batch's values that a column of each type can hold.
-HOLDS = {"string": {"string", "bigint", "double"}, "double": {"bigint", "double"}, "bigint": {"bigint"}}
+# Landed records: the payload as it is, and the kind of each member's value.
+LANDED = "topic string, partition int, offset bigint, members variant, kinds map<string,string>, batch int"
+# Types of new values that go with a column of each type.
+BECOMES = {"string": {"string"}, "bigint": {"bigint", "double"}, "double": {"bigint", "double"}}
 
 
 def _kind(v: Column, written: Column) -> Column:
@@ -41,128 +42,96 @@ def _kind(v: Column, written: Column) -> Column:
     )
 
 
-def _members(recs: DataFrame) -> Column:
-    return F.try_variant_get(recs["parsed"], "$", "map<string,variant>")
+def with_kinds(log: DataFrame) -> DataFrame:
+    """The records of a log that hold a JSON object: position, ``members`` and
+    ``kinds``, which maps each top-level name to the kind of its value."""
+    recs = with_payload(log)
+    values = F.struct(F.try_variant_get("parsed", "$", "map<string,variant>").alias("read"), F.from_json("text", "map<string,string>").alias("written"))
+    # Inside a one-element list, both maps are made once for each record, not for each member.
+    kinds = F.transform(F.array(values), lambda x: F.transform_values(x["read"], lambda name, v: _kind(v, F.element_at(x["written"], name))))
+    return recs.where(decodable(recs)).select("topic", "partition", "offset", F.col("parsed").alias("members"), kinds[0].alias("kinds"))
 
 
-def member_kinds(log: DataFrame) -> DataFrame:
-    """Per topic and top-level member: how many decodable records contain it
-    (even as null) and the kinds of its values.  Records without any member
-    count under a NULL name."""
-    recs = with_payload(log)
-    members = recs.where(decodable(recs)).select(
-        "topic", F.from_json("text", "map<string,string>").alias("written"), F.explode_outer(_members(recs)).alias("column_name", "v")
-    )
-    return members.groupBy("topic", "column_name").agg(
-        F.count(F.lit(1)).alias("records_with"),
-        F.collect_set(_kind(F.col("v"), F.element_at("written", F.col("column_name")))).alias("kinds"),
+def member_kinds(records: DataFrame) -> DataFrame:
+    """Per topic and member: how many records contain it (even as null) and the
+    kinds of its values."""
+    return records.select("topic", F.explode("kinds").alias("column_name", "kind")).groupBy("topic", "column_name").agg(
+        F.count(F.lit(1)).alias("records_with"), F.collect_set("kind").alias("kinds")
     )
 
 
-def settled(kinds: DataFrame) -> DataFrame:
-    """Rows of ``member_kinds``, of one or several batches, with the type that
-    suits all values: NULL while a member has none."""
-    both = kinds.groupBy("topic", "column_name").agg(
-        F.sum("records_with").alias("records_with"), F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds")
-    )
+def member_types(kinds: DataFrame) -> DataFrame:
+    """The type that suits all values of each member; members that never had a
+    value have none yet and are left out."""
     only = lambda *allowed: F.size(F.array_except("kinds", F.array(*map(F.lit, allowed)))) == 0
     data_type = (
-        F.when(F.size("kinds") == 0, F.lit(None))
-        .when(only("string"), "string")
-        .when(only("integer"), "bigint")
-        .when(only("integer", "fraction"), "double")
-        .otherwise("string")
+        F.when(only("string"), "string").when(only("integer"), "bigint").when(only("integer", "fraction"), "double").otherwise("string")
     )
-    return both.select("topic", "column_name", data_type.alias("data_type"), "records_with")
-
-
-def member_types(kinds: DataFrame) -> DataFrame:
-    """The settled columns: members that have a value."""
-    return settled(kinds).where("column_name IS NOT NULL AND data_type IS NOT NULL")
+    return kinds.where(F.size("kinds") > 0).select("topic", "column_name", data_type.alias("data_type"), "records_with")
 
 
-def topic_table(topic: str) -> str:
-    """Name of a topic's table.  Brokers already refuse topics that differ only
-    in dots and underscores."""
-    return "topic_" + topic.replace(".", "_")
+class MemberTable:
+    """All topics' records as they were sent, in Parquet files by batch and topic.
 
+    A payload is parsed once and stored as one VARIANT value.  Columns and their
+    types are settled on reading, from the kinds of all values so far: a member's
+    first value adds its column, rows landed before read it as NULL, and whole
+    numbers followed by fractions turn the column into doubles.  A topic's
+    number of members is all that passes through the driver.
 
-class MemberLander:
-    """``foreachBatch`` function that lands every topic in a table of its own,
-    with a column for each member.
-
-    A member's first value adds its column, and rows landed before read it as
-    NULL.  ``types`` maps ``(topic, member)`` to the settled type; members that
-    it lacks take the type of their first batch.  A batch whose values don't fit
-    a column's type fails with ``SchemaChangeError`` and lands nothing.
-
-    Names of members that differ only in case are different columns; reading
-    such a table takes ``spark.sql.caseSensitive``.
+    A column that had a type when the run began keeps its kind: a batch that
+    would turn numbers into text, or text into anything else, fails with
+    ``SchemaChangeError`` and lands nothing.  Only a resumed run has such columns,
+    and only it looks at a batch before landing it.
     """
 
-    def __init__(self, catalog: Catalog, checkpoint: str, types: dict[tuple[str, str], str]):
-        self.catalog, self.types = catalog, types
-        self.tag = batch_tag(checkpoint)
-        self.kinds_dir = f"{catalog.root}/member-kinds/{self.tag}"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/members"
+        self.known = {(t, m): found for t, m, found, _ in self.columns().collect()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = f"members {self.tag}:{batch_id}"
-        if self.catalog.committed(key):
-            return
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.caseSensitive", "true")
-        kinds = f"{self.kinds_dir}/batch={batch_id}"
-        member_kinds(batch).write.mode("overwrite").parquet(kinds)
-        columns: dict[str, dict[str, str]] = {}
-        for topic, member, found, _ in settled(spark.read.schema(KINDS_SCHEMA).parquet(kinds)).collect():
-            known = columns.setdefault(topic, {})
-            if member is not None and found is not None:
-                known[member] = self._column_type(topic, member, found)
-        additions = {}
-        for topic, types in columns.items():
-            recs = with_payload(batch.where(F.col("topic") == topic))
-            rows = recs.where(decodable(recs)).select(_members(recs).alias("members"), F.struct("partition", "offset").alias("_record")).select(
-                *[F.try_variant_get(F.element_at("members", F.lit(m)), "$", t).alias(m) for m, t in sorted(types.items())], "_record"
-            )
-            folder = f"{self.catalog.root}/landing/{self.tag}/batch={batch_id}/{topic_table(topic)}"
-            rows.write.mode("overwrite").parquet(folder)
-            additions[topic_table(topic)] = (folder, rows.schema)
-        if additions:
-            self.catalog.add_batches(additions, key=key)
-
-    def _column_type(self, topic: str, member: str, found: str) -> str:
-        settled_type = self.types.get((topic, member), found)
-        if found not in HOLDS[settled_type]:
-            raise SchemaChangeError(f"member {member!r} of topic {topic!r} changes type from {settled_type} to {found}")
-        return settled_type
-
-    def columns(self, spark: SparkSession) -> DataFrame:
-        """``topic, column_name, data_type, records_with`` of all that landed."""
+        """Land one micro-batch; repeated, it replaces its own files."""
+        records = with_kinds(batch)
+        if self.known:
+            for topic, member, found, _ in member_types(member_kinds(records)).collect():
+                before = self.known.get((topic, member), found)
+                if found not in BECOMES[before]:
+                    raise SchemaChangeError(f"member {member!r} of topic {topic!r} changes type from {before} to {found}")
+        records.write.mode("overwrite").partitionBy("topic").parquet(f"{self.path}/batch={batch_id}")
+
+    def records(self) -> DataFrame:
+        """Everything landed."""
         try:
-            kinds = spark.read.schema(KINDS_SCHEMA).parquet(self.kinds_dir)
+            return self.spark.read.schema(LANDED).parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            kinds = spark.createDataFrame([], KINDS_SCHEMA)  # no batch yet
-        return member_types(kinds)
+            return self.spark.createDataFrame([], LANDED.replace("members variant", "members string"))  # no batch yet
+
+    def columns(self) -> DataFrame:
+        """``topic, column_name, data_type, records_with`` of all that landed."""
+        return member_types(member_kinds(self.records()))
+
+    def read(self, topic: str) -> DataFrame:
+        """One topic's table: a column for each member, and ``_record`` with its
+        position.  Names that differ only in case are different columns, which
+        takes ``spark.sql.caseSensitive`` to tell apart."""
+        columns = sorted((m, t) for _, m, t, _ in self.columns().where(F.col("topic") == topic).collect())
+        members = F.try_variant_get("members", "$", "map<string,variant>")
+        return self.records().where(F.col("topic") == topic).select(members.alias("members"), F.struct("partition", "offset").alias("_record")).select(
+            *[F.try_variant_get(F.element_at("members", F.lit(m)), "$", t).alias(m) for m, t in columns], "_record"
+        )
 
 
 def stream_schema_evolution_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream every topic into a table that widens with its members, and list
-    the columns.
-
-    Types are settled over the retained log first, so that a column never has
-    to change its type while the log is landed.  With the ``work_dir`` of an
-    earlier run, only new records are added.
-    """
+    the columns.  With the ``work_dir`` of an earlier run, only new records are
+    added."""
     prepare(spark)
-    path = f"{data_dir.rstrip('/')}/{raw.TOPIC_LOG}.parquet"
-    types = {(t, m): found for t, m, found, _ in member_types(member_kinds(read_log(spark, path))).collect()}
-    catalog = Catalog.create(spark, work_dir or new_run_dir(spark, "schema-evolution"), {})
-    checkpoint = f"{catalog.root}/checkpoint"
-    lander = MemberLander(catalog, checkpoint, types)
-    run_available(stream_log(spark, path, FILES_PER_BATCH), lander, checkpoint)
-    return lander.columns(spark)
+    root = work_dir or new_run_dir(spark, "schema-evolution")
+    table = MemberTable(spark, root)
+    run_available(stream_log(spark, f"{data_dir.rstrip('/')}/{raw.TOPIC_LOG}.parquet", FILES_PER_BATCH), table, f"{root}/checkpoint")
+    return table.columns()
 
 
 def member_arrivals(log: DataFrame) -> list:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.session import prepare
-from orderlake.sources.catalog import Catalog, SchemaChangeError
+from orderlake.sources.catalog import SchemaChangeError
 from orderlake.sources.topics import ENVELOPE
-from orderlake.streaming.schemas import MemberLander, member_kinds, member_types, stream_schema_evolution_job
+from orderlake.streaming.schemas import MemberTable, member_kinds, member_types, stream_schema_evolution_job, with_kinds
 
 
 def records(spark, *payloads, first=0, topic="shop.prices"):
@@ -16,7 +16,7 @@ def records(spark, *payloads, first=0, topic="shop.prices"):
 
 
 def types(log):
-    return {r.column_name: (r.data_type, r.records_with) for r in member_types(member_kinds(log)).collect()}
+    return {r.column_name: (r.data_type, r.records_with) for r in member_types(member_kinds(with_kinds(log))).collect()}
 
 
 def test_types_follow_the_written_numbers(spark):
@@ -32,25 +32,24 @@ def test_types_follow_the_written_numbers(spark):
 
 def test_new_member_becomes_a_column_and_older_rows_read_null(spark, scratch):
     old, new = records(spark, '{"price": 120}', "{}"), records(spark, '{"price": 95.5, "status": "sold"}', first=2)
-    catalog = Catalog.create(spark, scratch, {})
-    lander = MemberLander(catalog, f"{scratch}/checkpoint", {("shop.prices", "price"): "double"})
-    lander(old, 0)
-    assert catalog.read("topic_shop_prices").columns == ["price", "_record"]
-    lander(new, 1)
-    lander(new, 1)
-    table = catalog.read("topic_shop_prices").orderBy("_record.offset")
-    assert [(r.price, r.status) for r in table.collect()] == [(120.0, None), (None, None), (95.5, "sold")]
-    spark.conf.unset("spark.sql.caseSensitive")
+    table = MemberTable(spark, scratch)
+    table(old, 0)
+    assert table.read("shop.prices").dtypes[:-1] == [("price", "bigint")]
+    table(new, 1)
+    table(new, 1)
+    rows = table.read("shop.prices").orderBy("_record.offset").collect()
+    assert [(r.price, r.status) for r in rows] == [(120.0, None), (None, None), (95.5, "sold")]
 
 
-def test_incompatible_type_is_refused(spark, scratch):
-    catalog = Catalog.create(spark, scratch, {})
-    lander = MemberLander(catalog, f"{scratch}/checkpoint", {})
-    lander(records(spark, '{"price": 120}'), 0)
-    with pytest.raises(SchemaChangeError, match="price"):
-        lander(records(spark, '{"price": "cheap"}', first=1), 1)
-    assert catalog.read("topic_shop_prices").count() == 1
-    spark.conf.unset("spark.sql.caseSensitive")
+def test_later_run_takes_fractions_but_no_text_for_numbers(spark, scratch):
+    MemberTable(spark, scratch)(records(spark, '{"price": 120, "note": "x"}'), 0)
+    MemberTable(spark, scratch)(records(spark, '{"price": 95.5}', first=1), 1)
+    MemberTable(spark, scratch)(records(spark, '{"price": 7}', first=2), 2)
+    table = MemberTable(spark, scratch)
+    for payload in ('{"price": "cheap"}', '{"note": 5}'):
+        with pytest.raises(SchemaChangeError, match="price|note"):
+            table(records(spark, payload, first=3), 3)
+    assert sorted(r.price for r in table.read("shop.prices").collect()) == [7.0, 95.5, 120.0]
 
 
 def test_job_resumes_and_refuses_a_changed_type(spark, scratch):
