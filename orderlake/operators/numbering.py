@@ -49,7 +49,7 @@ def number_within(
         group, "_task", "_first",
         (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_before")).alias("_base"),
     )
-    numbered = tagged.join(per_task, [group, "_task"])
+    numbered = tagged.join(F.broadcast(per_task), [group, "_task"])
     return numbered.withColumn(
         out, (F.col("_base") + F.col("_seq") - F.col("_first")).cast("bigint")
     ).drop("_task", "_seq", "_first", "_base")

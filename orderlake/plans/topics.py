@@ -52,7 +52,7 @@ def _landed_marks(tables: dict[str, DataFrame]) -> DataFrame:
 def topic_lag(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per topic partition: retained range, next unlanded offset, records
     still pending and whether retention already dropped unlanded records."""
-    marks = _landed_marks(tables)
+    marks = F.broadcast(_landed_marks(tables))  # one row for each topic partition
     joined = log.select("topic", "partition", "offset").join(marks, ["topic", "partition"], "left")
     per = joined.groupBy("topic", "partition").agg(
         F.min("offset").alias("log_start"),

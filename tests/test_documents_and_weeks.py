@@ -9,6 +9,7 @@ from orderlake.plans.documents import ORDER_DOCUMENTS_SQL, order_documents_job
 from orderlake.plans.weekly import EXACT_ROLLING_WEEK_SALES_SQL, rolling_week_sales_job
 from orderlake.sources.catalog import Catalog
 from orderlake.sources.topics import read_log
+from orderlake.streaming.publication import QUARANTINE_TABLE, checked_records, publish_recovery_topic_job
 from tests.conftest import duck
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
@@ -48,3 +49,14 @@ def test_erased_customers_are_gone_and_stay_gone(spark, sf_small, scratch):
     assert {r.customer_id for r in first} == {r.customer_id for r in again} and not any(r.customer_rows + r.order_rows for r in again)
     assert catalog.read("raw_customer").count() == before["raw_customer"] - sum(r.customer_rows for r in first)
     assert catalog.read("raw_order").count() == before["raw_order"]
+
+
+def test_recovered_orders_are_published_once(spark, sf_small, scratch):
+    first = publish_recovery_topic_job(spark, sf_small, scratch).count()
+    topic = lambda: Catalog(spark, scratch).read("topic_log").count()
+    records = topic()
+    assert first and publish_recovery_topic_job(spark, sf_small, scratch).count() == first and topic() == records
+    assert records == read_log(spark, f"{sf_small}/topic_log.parquet").count() + first
+    catalog, staged = Catalog(spark, scratch), read_log(spark, f"{sf_small}/recovery_log.parquet")
+    usable = checked_records(staged, catalog.read("raw_orderstatus")).where("usable").count()
+    assert catalog.read(QUARANTINE_TABLE).count() == staged.count() - usable

@@ -7,7 +7,7 @@ from orderlake.plans import (
     approximate, audits, branching, customers, dashboards, entities, histories, maintenance, model, profiles, topics,
 )
 from orderlake.streaming import jobs as streams
-from orderlake.streaming import ingest_once, late_status, monitors, recovery, schemas
+from orderlake.streaming import ingest_once, late_status, monitors, publication, recovery, schemas
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -71,6 +71,7 @@ CASES = [
     (streams.stream_model_refresh_job, streams.STREAM_MODEL_REFRESH_SQL),
     (streams.order_model_changes_job, streams.ORDER_MODEL_CHANGES_SQL),
     (late_status.stream_repair_late_status_job, late_status.STREAM_REPAIR_LATE_STATUS_SQL),
+    (publication.publish_recovery_topic_job, publication.PUBLISH_RECOVERY_TOPIC_SQL),
     (ingest_once.stream_ingest_once_job, ingest_once.STREAM_INGEST_ONCE_SQL),
     (streams.stream_rewind_replay_job, streams.STREAM_REWIND_REPLAY_SQL),
     (streams.rollback_and_replay_job, streams.ROLLBACK_AND_REPLAY_SQL),
