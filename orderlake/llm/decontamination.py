@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import stored
@@ -61,33 +61,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
 
     Words are runs between white space, in lower case; ``start`` counts them
     from 0.  Shingles have five words, so items and texts with fewer, NULL and
-    empty ones match nothing.  Repeated rows give one match.  Other columns are
+    empty ones match nothing, nor do rows without an id.  Repeated rows give one
+    match; of several items with one id, the most similar counts.  Other columns are
     ignored.
 
-    Only windows that share a shingle with an item in its place are
-    fingerprinted: all others have similarity 0 to every item at that place.
+    A text is compared only with items of which it has a rare shingle, and
+    there only windows that have one of the item's shingles in its place are
+    fingerprinted.
     """
     items = stored(
         benchmark.where("item_id IS NOT NULL").select("item_id", _shingles(F.col("text")).alias("item")).where(F.size("item") > 0)
-        .select("item_id", "item", F.size("item").alias("length"), simhash(F.col("item")).alias("item_print")),
+        .select("item_id", "item", F.size("item").alias("length"), simhash(F.col("item")).alias("item_print"), F.xxhash64("item_id", "item").alias("key"))
+        .dropDuplicates(["key"]),
         "benchmark-items",
     )
-    places = stored(
-        items.select("length", F.posexplode("item").alias("offset", "shingle")).distinct(), "benchmark-shingles"
-    )
-    starts = stored(
-        docs.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "shingle")).join(places, "shingle")
-        .select("doc_id", "length", (F.col("at") - F.col("offset")).alias("start")).distinct(),
-        "benchmark-windows",
-    )
+    shingles = stored(items.select("key", "length", F.posexplode("item").alias("offset", "shingle")), "benchmark-shingles")
+    pairs = stored(_sharing_rare_shingle(docs, shingles, min_similarity), "benchmark-pairs")
     # Ids alone are often small enough to send to the texts; then only the texts
-    # that have a window move.
-    hit = docs.select("doc_id", "text").join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
+    # that have a pair move.
+    hit = docs.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    starts = (
+        hit.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("at", "shingle")).join(pairs, "doc_id")
+        .join(shingles, ["key", "shingle"])
+        .select("doc_id", F.struct((F.col("at") - F.col("offset")).alias("start"), "length", "key").alias("place"))
+    )
     windows = (
-        hit.join(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("places")), "doc_id")
+        hit.join(starts.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "doc_id")
         .select("doc_id", _shingles(F.col("text")).alias("all"), "places")
         .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-            F.greatest(p["start"], F.lit(0)).alias("start"), p["length"].alias("length"),
+            F.greatest(p["start"], F.lit(0)).alias("start"), p["key"].alias("key"),
             F.slice("all", F.greatest(p["start"], F.lit(0)) + 1, p["length"] + F.least(p["start"], F.lit(0))).alias("window"),
         ))).alias("w"))
         .select("doc_id", "w.*").withColumn("print", simhash(F.col("window")))
@@ -99,7 +101,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     first_common = reduce(
         lambda rest, x: F.when(x[1] == 0, x[0]).otherwise(rest), reversed(list(enumerate(_blocks(differing, radius)))), F.lit(-1)
     )
-    candidates = looked_up.join(filed, ["length", "block", "value"]).where(
+    candidates = looked_up.join(filed, ["key", "block", "value"]).where(
         (F.bit_count(differing) <= radius) & (F.col("block") == first_common)
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "length")).alias("best")
@@ -111,6 +113,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     )
 
 
+def _sharing_rare_shingle(docs: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """``(doc_id, key)`` of all texts that may repeat an item.
+
+    A similar window holds at least the share ``min_similarity`` of an item's
+    ``length`` shingles.  So it has one of any choice of one more than it may
+    lack; chosen are those that the fewest items have, which keeps phrases that
+    many items share out of the search."""
+    items_with = shingles.groupBy("shingle").agg(F.count_distinct("key").alias("items"))
+    rarest = F.row_number().over(Window.partitionBy("key").orderBy("items", "offset"))
+    may_lack = F.col("length") - F.ceil(F.col("length") * min_similarity - 1e-9)
+    chosen = shingles.join(items_with, "shingle").withColumn("rank", rarest).where(F.col("rank") <= may_lack + 1)
+    held = docs.select("doc_id", F.explode(F.array_distinct(_shingles(F.col("text")))).alias("shingle"))
+    return held.join(chosen.select("key", "shingle").distinct(), "shingle").select("doc_id", "key").distinct()
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that repeat no item of
     ``benchmark``."""

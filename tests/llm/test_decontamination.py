@@ -57,6 +57,18 @@ def test_odd_tables(spark):
     assert decon.without_contaminated(odd, benchmark.where("false")).count() == 6
 
 
+def test_phrases_that_many_items_share(spark):
+    """Made-up questions that all begin alike: each text matches its own item,
+    also where two items have one id, and a text of the phrase alone none."""
+    opening = "read the passage below and choose the answer that fits best"
+    question = lambda i: f"{opening} " + " ".join(f"w{i}x{k}" for k in range(25))
+    items = [(i, question(i)) for i in range(40)] + [(7, question(1007)), (7, question(7))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = {i: f"{i} before it {question(i)} and after" for i in (3, 7, 39, 1007)} | {5000: f"{opening} " * 5}
+    found = decon.contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["start"], r["similarity"]) for r in found) == [(3, 3, 3, 1), (7, 7, 3, 1), (39, 39, 3, 1), (1007, 7, 3, 1)]
+
+
 def test_simhash_bits(spark):
     rng = random.Random(2)
     rows = [([rng.randrange(-(2**63), 2**63) for _ in range(n)],) for n in (1, 2, 3, 40)]
