@@ -3,26 +3,37 @@
 The table is partitioned by the day of the order.  A batch of new records
 reaches some orders: those it names, all orders of a customer with a new record,
 and all orders with a line of a product with a new record.  Only these are
-modelled again, and only the days they lie on are rewritten; other orders' rows
-on these days are copied as they are.
+modelled again.  Their new rows are added to the days they lie on, and a list of
+reached orders says which rows of an order count: those of its latest refresh.
+Other orders' rows are neither read nor written again, so a refresh costs in
+proportion to what it reaches, not to the table.  Repeated rows are stored once,
+with their number of copies.
 
 Raw tables only grow, so an order never leaves a day that it had rows on.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlake.plans.model import MODEL_COLUMNS, order_model
+from orderlake.operators.weights import WEIGHT, expand
+from orderlake.plans.model import MODEL_COLUMNS, weighted_model
 from orderlake.sources import raw
 from orderlake.sources.catalog import Catalog
 
 DAY = "order_day"
 CHANGE = "change"
 CHANGES_TABLE = "model_changes"
+# Which orders each refresh modelled again.  ``refresh`` marks the rows it wrote,
+# and ``number`` grows from one refresh to the next.
+REACHED_TABLE = "model_reached"
+REFRESH = "refresh"
+FIRST_BUILD = 0
 # Ids up to this number are sent to every task that filters a raw table by them;
 # more are met by a shuffle.
 BROADCAST_IDS = 500_000
@@ -33,11 +44,12 @@ REACHED_THROUGH = {raw.PRODUCT: (raw.ORDER_LINE, "productID", "orderLineID"), ra
 
 
 def model_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Distinct model rows whose number of copies differs, with the difference."""
-    signed = before.select(*MODEL_COLUMNS, F.lit(-1).cast("long").alias(CHANGE)).union(
-        after.select(*MODEL_COLUMNS, F.lit(1).cast("long").alias(CHANGE))
-    )
-    return net_changes(signed)
+    """Distinct model rows whose number of copies differs, with the difference.
+    Rows may come one by one or with a weight."""
+    copies = lambda df: (F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1)).cast("long")
+    return net_changes(before.select(*MODEL_COLUMNS, (-copies(before)).alias(CHANGE)).union(
+        after.select(*MODEL_COLUMNS, copies(after).alias(CHANGE))
+    ))
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
@@ -55,9 +67,22 @@ class ModelTable:
 
     def read(self) -> DataFrame:
         """The model as it is now, with the partition column ``order_day``."""
-        columns = order_model(self.catalog.tables()).schema.add(DAY, "date")
+        reached = self.catalog.read(REACHED_TABLE)
+        return expand(self._latest(self._stored(), reached, reached.count()))
+
+    def _stored(self) -> DataFrame:
+        """The weighted rows of all refreshes, outdated ones included."""
+        columns = weighted_model(self.catalog.tables()).schema.add(REFRESH, "long").add(DAY, "date")
         return self.spark.read.schema(columns).parquet(self.path)
 
+    def _latest(self, rows: DataFrame, reached: DataFrame, n: int) -> DataFrame:
+        """Those ``rows`` that their order's latest refresh wrote."""
+        latest = reached.groupBy("id").agg(F.max_by(REFRESH, "number").alias("latest"))
+        latest = F.broadcast(latest) if n <= BROADCAST_IDS else latest
+        return rows.join(latest, rows["order_number"] == latest["id"], "left").where(
+            F.col(REFRESH) == F.coalesce("latest", F.lit(FIRST_BUILD))
+        ).drop("id", "latest", REFRESH)
+
     def changes(self) -> DataFrame:
         """What all refreshes so far changed, net."""
         return net_changes(self.catalog.read(CHANGES_TABLE))
@@ -66,37 +91,47 @@ class ModelTable:
         """Model all orders; does nothing if that was done before."""
         if self.catalog.exists(CHANGES_TABLE):
             return
-        model = order_model(self.catalog.tables())
-        self._replace_days(model)
+        model = weighted_model(self.catalog.tables())
+        self._store(model, FIRST_BUILD, "overwrite")
+        self.catalog.create_table(REACHED_TABLE, T.StructType().add("id", "string").add("number", "long").add(REFRESH, "long"))
         self.catalog.create_table(CHANGES_TABLE, model_changes(model, model).schema)
 
     def refresh(self, arrived: dict[str, DataFrame], key: str) -> None:
         """Bring the orders up to date that the ``arrived`` rows of each raw
         table reach.  The rows must have landed.
 
-        The changes are recorded under ``key`` before any day is replaced.  A
-        batch that failed halfway can be repeated: recorded changes stay, and
-        days are replaced by what the raw tables say.
+        One commit under ``key`` records the changes and makes the new rows
+        count.  Rows of a batch that failed before it never count, so the batch
+        can be repeated; after it, a repetition does nothing.
         """
+        if self.catalog.committed(f"refresh {key}"):
+            return
         folder = f"{self.steps}/{key.replace(' ', '-').replace(':', '-')}"
-        orders = self._written(self.reached_orders(arrived, folder), f"{folder}/orders")
+        refresh, number = uuid.uuid4().int >> 65, self.catalog.head().version
+        reached = self.reached_orders(arrived, folder).select(
+            "id", F.lit(number).cast("long").alias("number"), F.lit(refresh).cast("long").alias(REFRESH)
+        )
+        orders = self._written(reached, f"{folder}/orders")
         n = orders.count()
         if not n:
             return
         tables = self.catalog.tables()
-        after = order_model(tables | {
+        after = self._written(weighted_model(tables | {
             table.name: self._having(tables[table.name], column, orders, n) for table, column in ORDER_IDS.items()
-        })
-        after = self._written(after.withColumn(DAY, F.to_date("order_date")), f"{folder}/rows")
+        }).withColumn(DAY, F.to_date("order_date")), f"{folder}/rows")
         # Calendar days, whatever the number of orders.
         days = [r[0] for r in after.select(DAY).distinct().collect()]
         if not days:
             return
         dated = F.col(DAY).isin([d for d in days if d is not None])
-        stored = self.read().where(dated | F.col(DAY).isNull() if None in days else dated)
-        before = self._having(stored, "order_number", orders, n)
-        self.catalog.write(CHANGES_TABLE, model_changes(before, after), mode="append", key=f"changes {key}")
-        self._replace_days(self._having(stored, "order_number", orders, n, "left_anti").unionByName(after))
+        stored = self._stored().where(dated | F.col(DAY).isNull() if None in days else dated)
+        earlier = self._having(self.catalog.read(REACHED_TABLE), "id", orders, n)
+        before = self._latest(self._having(stored, "order_number", orders, n), earlier, n)
+        changes = self._written(model_changes(before, after), f"{folder}/changes")
+        self._store(after, refresh, "append")
+        self.catalog.add_batches({
+            CHANGES_TABLE: (f"{folder}/changes", changes.schema), REACHED_TABLE: (f"{folder}/orders", orders.schema),
+        }, key=f"refresh {key}")
 
     def reached_orders(self, arrived: dict[str, DataFrame], folder: str) -> DataFrame:
         """``id`` of every order whose model rows the new rows may change."""
@@ -116,8 +151,8 @@ class ModelTable:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _replace_days(self, rows: DataFrame) -> None:
-        """Write rows and replace exactly the days that they lie on."""
-        rows.withColumn(DAY, F.to_date("order_date")).hint("rebalance", DAY).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(DAY).parquet(self.path)
+    def _store(self, rows: DataFrame, refresh: int, mode: str) -> None:
+        """Write weighted rows to the days that they lie on."""
+        rows.select(*MODEL_COLUMNS, WEIGHT, F.lit(refresh).cast("long").alias(REFRESH), F.to_date("order_date").alias(DAY)).hint(
+            "rebalance", DAY
+        ).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
