@@ -1,9 +1,8 @@
 """The order model as a stored table that follows newly landed records.
 
-The table is partitioned by the day of the order.  A batch of new records
-reaches some orders: those it names, all orders of a customer with a new record,
-and all orders with a line of a product with a new record.  Only these are
-modelled again.  Their new rows are added to the days they lie on, and a list of
+A batch of new records reaches some orders: those it names, all orders of a
+customer with a new record, and all orders with a line of a product with a new
+record.  Only these are modelled again.  Their new rows are added, and a list of
 reached orders says which rows of an order count: those of its latest refresh.
 Other orders' rows are neither read nor written again, so a refresh costs in
 proportion to what it reaches, not to the table.  Repeated rows are stored once,
@@ -58,15 +57,20 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 
 class ModelTable:
-    """The stored model of the raw tables on the main branch of ``catalog``."""
+    """The stored model of the raw tables on the main branch of ``catalog``.
 
-    def __init__(self, catalog: Catalog):
-        self.catalog, self.spark = catalog, catalog.spark
+    With ``keep_changes``, each refresh also compares the reached orders' rows
+    before and after, for ``changes``.  Only such a table is partitioned by the
+    day of the order, since nothing else reads a part of it.
+    """
+
+    def __init__(self, catalog: Catalog, keep_changes: bool = True):
+        self.catalog, self.spark, self.keep_changes = catalog, catalog.spark, keep_changes
         self.path = f"{catalog.root}/order-model-by-day"
         self.steps = f"{catalog.root}/order-model-steps"
 
     def read(self) -> DataFrame:
-        """The model as it is now, with the partition column ``order_day``."""
+        """The model as it is now, with the column ``order_day``."""
         reached = self.catalog.read(REACHED_TABLE)
         return expand(self._latest(self._stored(), reached, reached.count()))
 
@@ -89,12 +93,16 @@ class ModelTable:
 
     def build(self) -> None:
         """Model all orders; does nothing if that was done before."""
-        if self.catalog.exists(CHANGES_TABLE):
+        if self.catalog.exists(REACHED_TABLE):
+            if self.keep_changes and not self.catalog.exists(CHANGES_TABLE):
+                raise ValueError("earlier refreshes of this model kept no changes")
+            self.keep_changes = self.catalog.exists(CHANGES_TABLE)
             return
         model = weighted_model(self.catalog.tables())
         self._store(model, FIRST_BUILD, "overwrite")
+        if self.keep_changes:
+            self.catalog.create_table(CHANGES_TABLE, model_changes(model, model).schema)
         self.catalog.create_table(REACHED_TABLE, T.StructType().add("id", "string").add("number", "long").add(REFRESH, "long"))
-        self.catalog.create_table(CHANGES_TABLE, model_changes(model, model).schema)
 
     def refresh(self, arrived: dict[str, DataFrame], key: str) -> None:
         """Bring the orders up to date that the ``arrived`` rows of each raw
@@ -116,22 +124,26 @@ class ModelTable:
         if not n:
             return
         tables = self.catalog.tables()
-        after = self._written(weighted_model(tables | {
+        after = weighted_model(tables | {
             table.name: self._having(tables[table.name], column, orders, n) for table, column in ORDER_IDS.items()
-        }).withColumn(DAY, F.to_date("order_date")), f"{folder}/rows")
+        })
+        published = {REACHED_TABLE: (f"{folder}/orders", orders.schema)}
+        if self.keep_changes:
+            after = self._written(after.withColumn(DAY, F.to_date("order_date")), f"{folder}/rows")
+            changes = self._written(model_changes(self._before(after, orders, n), after), f"{folder}/changes")
+            published[CHANGES_TABLE] = (f"{folder}/changes", changes.schema)
+        self._store(after, refresh, "append")
+        self.catalog.add_batches(published, key=f"refresh {key}")
+
+    def _before(self, after: DataFrame, orders: DataFrame, n: int) -> DataFrame:
+        """The stored rows of the ``n`` reached orders, which lie on the days of
+        the new ones."""
         # Calendar days, whatever the number of orders.
         days = [r[0] for r in after.select(DAY).distinct().collect()]
-        if not days:
-            return
         dated = F.col(DAY).isin([d for d in days if d is not None])
         stored = self._stored().where(dated | F.col(DAY).isNull() if None in days else dated)
         earlier = self._having(self.catalog.read(REACHED_TABLE), "id", orders, n)
-        before = self._latest(self._having(stored, "order_number", orders, n), earlier, n)
-        changes = self._written(model_changes(before, after), f"{folder}/changes")
-        self._store(after, refresh, "append")
-        self.catalog.add_batches({
-            CHANGES_TABLE: (f"{folder}/changes", changes.schema), REACHED_TABLE: (f"{folder}/orders", orders.schema),
-        }, key=f"refresh {key}")
+        return self._latest(self._having(stored, "order_number", orders, n), earlier, n)
 
     def reached_orders(self, arrived: dict[str, DataFrame], folder: str) -> DataFrame:
         """``id`` of every order whose model rows the new rows may change."""
@@ -152,7 +164,9 @@ class ModelTable:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _store(self, rows: DataFrame, refresh: int, mode: str) -> None:
-        """Write weighted rows to the days that they lie on."""
-        rows.select(*MODEL_COLUMNS, WEIGHT, F.lit(refresh).cast("long").alias(REFRESH), F.to_date("order_date").alias(DAY)).hint(
-            "rebalance", DAY
-        ).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
+        """Write weighted rows, to the days that they lie on if days are read."""
+        rows = rows.select(*MODEL_COLUMNS, WEIGHT, F.lit(refresh).cast("long").alias(REFRESH), F.to_date("order_date").alias(DAY))
+        if self.keep_changes:
+            rows.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
+        else:
+            rows.write.mode(mode).parquet(self.path)
