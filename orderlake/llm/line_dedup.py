@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +37,8 @@ EDIT_BITS = 8
 # number, the lowest bits are enough: they can only make the difference smaller.
 LETTERS = "etanohrisdlucmg"
 LETTER_BITS = 4
+# Pieces are filed in so many parts, one after the other, which bounds the disk.
+PARTS = 3
 
 
 def letter_counts(line: Column) -> Column:
@@ -123,20 +124,29 @@ def pieces(shortest: int, edits: int) -> tuple[int, list[tuple[int, int]]]:
     return size, out
 
 
-def _keys(line: Column, length: Column, all_bands: list[tuple[int, int]]) -> Column:
-    """Hashes of a line's pieces.  A line just above a band is filed there too,
-    as it may be a variant of a line inside."""
+def _piece_keys(distinct: DataFrame, all_bands: list[tuple[int, int]], part: int) -> DataFrame:
+    """``(key, doc_id, at)``: hashes of the pieces of each line, taken from every
+    ``PARTS``-th segment from ``part`` on.  A line just above a band is filed
+    there too, as it may be a variant of a line inside."""
     table = []
     for number, (shortest, edits) in enumerate(all_bands):
         size, places = pieces(shortest, edits)
         end = all_bands[number + 1][0] + edits if number + 1 < len(all_bands) else (1 << 31) - 1
-        table.append({"number": number, "shortest": shortest, "end": end, "edits": edits, "size": size,
-                      "places": [{"segment": i, "place": p} for i, p in places]})
-    schema = "array<struct<number:int,shortest:int,end:int,edits:bigint,size:int,places:array<struct<segment:int,place:int>>>>"
-    own = F.filter(F.from_json(F.lit(json.dumps(table)), schema), lambda b: (length >= b["shortest"]) & (length < b["end"]))
-    return F.array_distinct(F.flatten(F.transform(own, lambda b: F.transform(b["places"], lambda x: F.shiftleft(
-        F.xxhash64(b["number"], x["segment"], line.substr(x["place"], b["size"])), EDIT_BITS
-    ).bitwiseOR(b["edits"])))))
+        table.append({"shortest": shortest, "end": end, "places": [
+            {"number": number, "segment": i, "place": p, "size": size, "edits": edits} for i, p in places if i % PARTS == part
+        ]})
+    schema = "array<struct<shortest:int,end:int,places:array<struct<number:int,segment:int,place:int,size:int,edits:bigint>>>>"
+    own = F.filter(F.from_json(F.lit(json.dumps(table)), schema), lambda b: (F.col("length") >= b["shortest"]) & (F.col("length") < b["end"]))
+    # Characters of plain ASCII are bytes, whose places need no counting.
+    lines = distinct.select(
+        "doc_id", "at", "line", F.col("line").cast("binary").alias("bytes"), (F.octet_length("line") == F.col("length")).alias("ascii"),
+        F.flatten(F.transform(own, lambda b: b["places"])).alias("places"),
+    )
+    piece = F.when(F.col("ascii"), F.col("bytes").substr(F.col("place"), F.col("size"))).otherwise(
+        F.col("line").substr(F.col("place"), F.col("size")).cast("binary")
+    )
+    key = F.shiftleft(F.xxhash64("number", "segment", piece), EDIT_BITS).bitwiseOR(F.col("edits"))
+    return lines.select("doc_id", "at", "line", "bytes", "ascii", F.inline("places")).select(key.alias("key"), "doc_id", "at")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -167,8 +177,8 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters
         .select("id", "length", "n", "first.*"),
         "lines",
     )
-    keys = _keys(F.col("line"), F.col("length"), bands(max_edits, min_characters))
-    late = _late_variants(distinct.where(F.col("length") >= min_characters), keys).withColumn("variant", F.lit(True))
+    comparable = distinct.where(F.col("length") >= min_characters)
+    late = _late_variants(comparable, bands(max_edits, min_characters)).withColumn("variant", F.lit(True))
     removable = distinct.select("id", "length", "n", "doc_id", "at").join(late, ["doc_id", "at"], "left").where(
         "n > 1 OR variant"
     ).select("id", "length", F.struct("doc_id", "at").alias("first"), "variant")
@@ -179,7 +189,7 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_characters
     )
 
 
-def _late_variants(distinct: DataFrame, keys: Column) -> DataFrame:
+def _late_variants(distinct: DataFrame, all_bands: list[tuple[int, int]]) -> DataFrame:
     """``(doc_id, at)`` of first appearances of lines that have a verified
     variant which came before.
 
@@ -189,40 +199,50 @@ def _late_variants(distinct: DataFrame, keys: Column) -> DataFrame:
     is mostly settled by its first lines.
     """
     by_place = Window.partitionBy("key").orderBy("doc_id", "at")
-    shared = stored(
-        distinct.select(F.explode(keys).alias("key"), "doc_id", "at")
+    shared = reduce(DataFrame.union, [stored(
+        _piece_keys(distinct, all_bands, part)
         .select("*", F.first(F.struct("doc_id", "at")).over(by_place).alias("leader"))
-        .where("doc_id <> leader.doc_id OR at <> leader.at"),
+        .where("doc_id <> leader.doc_id OR at <> leader.at").distinct(),
         "shared-pieces",
-    )
+    ) for part in range(PARTS)])
     places = shared.select("doc_id", "at").union(shared.select("leader.*")).distinct()
     texts = stored(
         distinct.select("doc_id", "at", "line").join(places, ["doc_id", "at"]).withColumn("letters", letter_counts(F.col("line"))),
         "shared-lines",
     )
+    letters = texts.select("doc_id", "at", "letters")
     edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int").alias("edits")
+    near = alike(F.col("a_letters"), F.col("b_letters"), F.col("edits"))
     with_leader = shared.select(
         F.col("doc_id").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc_id").alias("b_doc"), F.col("leader.at").alias("b_at"), edits
     )
-    settled = stored(_verified(texts, with_leader), "line-variants")
-    letters = texts.select("doc_id", "at", "letters")
+    settled = stored(_verified(texts, _with_both(_most_edits(with_leader), letters).where(near)), "line-variants")
     unsettled = shared.join(settled, ["doc_id", "at"], "left_anti").join(letters, ["doc_id", "at"])
     earlier = shared.join(letters, ["doc_id", "at"])
     named = lambda df, name: df.select("key", *[F.col(c).alias(f"{name}_{n}") for c, n in (("doc_id", "doc"), ("at", "at"), ("letters", "letters"))])
     a_later = (F.col("a_doc") > F.col("b_doc")) | ((F.col("a_doc") == F.col("b_doc")) & (F.col("a_at") > F.col("b_at")))
-    others = named(unsettled, "a").join(named(earlier, "b"), "key").select("*", edits).where(
-        a_later & alike(F.col("a_letters"), F.col("b_letters"), F.col("edits"))
-    ).select("a_doc", "a_at", "b_doc", "b_at", "edits")
-    return settled.union(_verified(texts, others))
+    others = named(unsettled, "a").join(named(earlier, "b"), "key").select("*", edits).where(a_later & near)
+    return settled.union(_verified(texts, _most_edits(others)))
 
 
-def _verified(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """``(doc_id, at)`` of the lines ``a`` of ``found (a_doc, a_at, b_doc, b_at,
-    edits)`` that are within the edits of their ``b``."""
-    both = found.groupBy("a_doc", "a_at", "b_doc", "b_at").agg(F.max("edits").alias("edits"))
+def _most_edits(found: DataFrame) -> DataFrame:
+    """Each pair of lines once, with the most edits that a shared piece allows."""
+    return found.groupBy("a_doc", "a_at", "b_doc", "b_at").agg(F.max("edits").alias("edits"))
+
+
+def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The last column of ``lines (doc_id, at, x)`` for both lines of each pair,
+    as ``a_x`` and ``b_x``."""
     for name in "ab":
-        both = both.join(texts.toDF(f"{name}_doc", f"{name}_at", f"{name}_line", f"{name}_letters"), [f"{name}_doc", f"{name}_at"])
-    near = alike(F.col("a_letters"), F.col("b_letters"), F.col("edits")) & within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
+        pairs = pairs.join(lines.toDF(f"{name}_doc", f"{name}_at", f"{name}_{lines.columns[-1]}"), [f"{name}_doc", f"{name}_at"])
+    return pairs
+
+
+def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(doc_id, at)`` of the lines ``a`` of ``pairs (a_doc, a_at, b_doc, b_at,
+    edits)`` that are within the edits of their ``b``."""
+    both = _with_both(pairs.select("a_doc", "a_at", "b_doc", "b_at", "edits"), texts.select("doc_id", "at", "line"))
+    near = within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
     return both.where(near).select("a_doc", "a_at").toDF("doc_id", "at").distinct()
 
 

@@ -77,6 +77,15 @@ def test_pieces_meet_after_any_allowed_move():
         assert {a - b for a in marks for b in marks if a >= b} == set(range(reach + 1))
 
 
+def test_pieces_are_filed_in_parts(spark):
+    lines = [(i, 0, c * n, n) for i, (c, n) in enumerate([("ab", 150), ("é", 150), ("a", 46)])]
+    table = spark.createDataFrame([(i, at, x, len(x)) for i, at, x, _ in lines], "doc_id long, at int, line string, length int")
+    bands = dedup.bands(None, dedup.MIN_CHARACTERS)
+    parts = [{r["key"] for r in dedup._piece_keys(table, bands, part).collect()} for part in range(dedup.PARTS)]
+    assert dedup.PARTS > 1 and all(parts)
+    assert sum(map(len, parts)) == len(set().union(*parts))
+
+
 def test_edit_distance_on_random_pairs(spark):
     rng = random.Random(9)
     pairs = [("".join(rng.choices("abé", k=rng.randint(0, 9))), "".join(rng.choices("abé", k=rng.randint(0, 9)))) for _ in range(1500)]
