@@ -32,27 +32,51 @@ BAND_GROWTH, LAST_BAND = 1.5, 1_000_000
 LONG_TEXT = 2_000
 # A key's lowest bits say how many edits its band allows.
 EDIT_BITS = 8
-# One edit takes at most one of these letters away and adds another, so lines
-# whose numbers of letters differ by more in total are never a pair.  Of each
-# number, the lowest bits are enough: they can only make the difference smaller.
-LETTERS = "etanohrisdlucmg"
-LETTER_BITS = 4
+# One edit takes at most one character away and adds another, so texts whose
+# numbers of these characters differ by more in total are never a pair.
+LETTERS = "etanohrisdlucmg .,fbwypvkTAOEISW"
+# Codes of the numbers 0 to 7, four bits each: two codes differ in as many bits
+# as the numbers are apart, counted around from 7 to 0.
+COUNT_CODES, CODE_BITS = [0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000], 4
 # Pieces are filed in so many parts, one after the other, which bounds the disk.
 PARTS = 3
 
 
-def letter_counts(line: Column) -> Column:
-    """How often a line has each of ``LETTERS``, packed into one number."""
-    count = lambda letter: (F.char_length(line) - F.char_length(F.replace(line, F.lit(letter), F.lit("")))).cast("long")
-    low = lambda n: n.bitwiseAND(F.lit((1 << LETTER_BITS) - 1))
-    return reduce(Column.bitwiseOR, [F.shiftleft(low(count(letter)), LETTER_BITS * i) for i, letter in enumerate(LETTERS)])
+def letter_counts(text: Column) -> Column:
+    """How often a text has each of ``LETTERS``, as codes packed into numbers.
+    Counts start again at 0 after 7, which can only bring two texts closer."""
+    codes = F.lit(sum(code << CODE_BITS * n for n, code in enumerate(COUNT_CODES)))
+    def code(letter: str) -> Column:
+        count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter), F.lit("")))
+        return F.call_function("shiftright", codes, count.bitwiseAND(F.lit(7)) * CODE_BITS).bitwiseAND(F.lit(15))
+
+    size = 64 // CODE_BITS
+    parts = [LETTERS[i:i + size] for i in range(0, len(LETTERS), size)]
+    return F.struct(*[
+        reduce(Column.bitwiseOR, [F.shiftleft(code(x), CODE_BITS * i) for i, x in enumerate(part)]).alias(f"part{n}")
+        for n, part in enumerate(parts)
+    ])
+
+
+def line_letters(line: Column, window: Column) -> Column:
+    """What ``alike`` compares: the length, and the letters of the whole line and
+    of its first and last ``window`` characters."""
+    return F.struct(
+        F.char_length(line).alias("length"), letter_counts(line).alias("whole"),
+        letter_counts(F.left(line, window)).alias("start"), letter_counts(F.right(line, window)).alias("end"),
+    )
 
 
 def alike(a: Column, b: Column, edits: Column) -> Column:
-    """False if the letters alone say that two lines differ by more edits."""
-    size = 1 << LETTER_BITS
-    apart = [(F.shiftright(a, LETTER_BITS * i) - F.shiftright(b, LETTER_BITS * i)).bitwiseAND(F.lit(size - 1)) for i in range(len(LETTERS))]
-    return reduce(Column.__add__, [F.least(d, size - d) for d in apart]) <= 2 * edits
+    """False if the letters alone say that two lines differ by more edits.
+
+    The windows at a line's start and end must not overlap, so that no edit
+    counts in both.
+    """
+    apart = lambda x: reduce(Column.__add__, [
+        F.bit_count(a[x][f"part{n}"].bitwiseXOR(b[x][f"part{n}"])) for n in range(len(LETTERS) * CODE_BITS // 64)
+    ])
+    return (apart("whole") + F.abs(a["length"] - b["length"]) <= 2 * edits) & (apart("start") + apart("end") <= 2 * edits)
 
 
 def within_edits(left: Column, right: Column, max_edits: int | Column) -> Column:
@@ -205,23 +229,28 @@ def _late_variants(distinct: DataFrame, all_bands: list[tuple[int, int]]) -> Dat
         .where("doc_id <> leader.doc_id OR at <> leader.at").distinct(),
         "shared-pieces",
     ) for part in range(PARTS)])
-    places = shared.select("doc_id", "at").union(shared.select("leader.*")).distinct()
+    edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int").alias("edits")
+    shared = shared.select("*", edits)
+    places = shared.select("doc_id", "at", "edits").union(shared.select("leader.*", "edits")).distinct()
+    # Half of the shortest line that may differ by so many edits.
+    windows = {k: n // 2 for n, k in reversed(all_bands)}
+    window = F.create_map(*[F.lit(x) for item in windows.items() for x in item])[F.col("edits")]
     texts = stored(
-        distinct.select("doc_id", "at", "line").join(places, ["doc_id", "at"]).withColumn("letters", letter_counts(F.col("line"))),
+        distinct.select("doc_id", "at", "line").join(places, ["doc_id", "at"]).withColumn("letters", line_letters(F.col("line"), window)),
         "shared-lines",
     )
-    letters = texts.select("doc_id", "at", "letters")
-    edits = F.col("key").bitwiseAND(F.lit((1 << EDIT_BITS) - 1)).cast("int").alias("edits")
+    letters = texts.select("doc_id", "at", "edits", "letters")
     near = alike(F.col("a_letters"), F.col("b_letters"), F.col("edits"))
     with_leader = shared.select(
-        F.col("doc_id").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc_id").alias("b_doc"), F.col("leader.at").alias("b_at"), edits
+        F.col("doc_id").alias("a_doc"), F.col("at").alias("a_at"), F.col("leader.doc_id").alias("b_doc"), F.col("leader.at").alias("b_at"), "edits"
     )
     settled = stored(_verified(texts, _with_both(_most_edits(with_leader), letters).where(near)), "line-variants")
-    unsettled = shared.join(settled, ["doc_id", "at"], "left_anti").join(letters, ["doc_id", "at"])
-    earlier = shared.join(letters, ["doc_id", "at"])
+    earlier = shared.join(letters, ["doc_id", "at", "edits"])
+    unsettled = earlier.join(settled, ["doc_id", "at"], "left_anti")
     named = lambda df, name: df.select("key", *[F.col(c).alias(f"{name}_{n}") for c, n in (("doc_id", "doc"), ("at", "at"), ("letters", "letters"))])
     a_later = (F.col("a_doc") > F.col("b_doc")) | ((F.col("a_doc") == F.col("b_doc")) & (F.col("a_at") > F.col("b_at")))
-    others = named(unsettled, "a").join(named(earlier, "b"), "key").select("*", edits).where(a_later & near)
+    near_by_key = alike(F.col("a_letters"), F.col("b_letters"), edits)
+    others = named(unsettled, "a").join(named(earlier, "b"), "key").where(a_later & near_by_key).select("*", edits)
     return settled.union(_verified(texts, _most_edits(others)))
 
 
@@ -231,17 +260,17 @@ def _most_edits(found: DataFrame) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The last column of ``lines (doc_id, at, x)`` for both lines of each pair,
-    as ``a_x`` and ``b_x``."""
+    """The last column of ``lines (doc_id, at, edits, x)`` for both lines of each
+    pair, as ``a_x`` and ``b_x``."""
     for name in "ab":
-        pairs = pairs.join(lines.toDF(f"{name}_doc", f"{name}_at", f"{name}_{lines.columns[-1]}"), [f"{name}_doc", f"{name}_at"])
+        pairs = pairs.join(lines.toDF(f"{name}_doc", f"{name}_at", "edits", f"{name}_{lines.columns[-1]}"), [f"{name}_doc", f"{name}_at", "edits"])
     return pairs
 
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(doc_id, at)`` of the lines ``a`` of ``pairs (a_doc, a_at, b_doc, b_at,
     edits)`` that are within the edits of their ``b``."""
-    both = _with_both(pairs.select("a_doc", "a_at", "b_doc", "b_at", "edits"), texts.select("doc_id", "at", "line"))
+    both = _with_both(pairs.select("a_doc", "a_at", "b_doc", "b_at", "edits"), texts.select("doc_id", "at", "edits", "line"))
     near = within_edits(F.col("a_line"), F.col("b_line"), F.col("edits"))
     return both.where(near).select("a_doc", "a_at").toDF("doc_id", "at").distinct()
 

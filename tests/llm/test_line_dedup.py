@@ -86,6 +86,23 @@ def test_pieces_are_filed_in_parts(spark):
     assert sum(map(len, parts)) == len(set().union(*parts))
 
 
+def test_letters_tell_lines_apart_but_no_variants(spark):
+    rng = random.Random(3)
+    line = lambda n: "".join(rng.choices(dedup.LETTERS + "é", k=n))
+    pairs = []
+    for _ in range(400):
+        text = line(rng.randint(60, 90))
+        pairs.append((text, edited(rng, text, rng.randint(0, 6))))
+    # The same letters in another order: only the windows differ.
+    pairs.append(("a" * 30 + "e" * 30, "e" * 30 + "a" * 30))
+    pairs.append(("t" * 60, "t" * 50 + "." * 4 + "k" * 3 + "W" * 3))
+    letters = lambda c: dedup.line_letters(F.col(c), F.lit(27))
+    table = spark.createDataFrame(pairs, "a string, b string").select("a", "b", letters("a").alias("x"), letters("b").alias("y"))
+    found = table.select("a", "b", dedup.alike(F.col("x"), F.col("y"), F.lit(5)).alias("alike")).collect()
+    assert all(r["alike"] for r in found if distance(r["a"], r["b"]) <= 5)
+    assert [r["alike"] for r in found[-2:]] == [False, False]
+
+
 def test_edit_distance_on_random_pairs(spark):
     rng = random.Random(9)
     pairs = [("".join(rng.choices("abé", k=rng.randint(0, 9))), "".join(rng.choices("abé", k=rng.randint(0, 9)))) for _ in range(1500)]
