@@ -41,16 +41,17 @@ def backfill_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Orders with ``status`` taken from their status rows, one row per
     distinct (order row, status); orders without a status row disappear.
 
-    Both sides are made distinct before the join (the status side by a
-    map-side combined aggregate, so an order with many status events shrinks
-    early); the join of distinct order rows to distinct statuses is then
-    already distinct, with no shuffle after the join.
+    Order rows are made distinct before the join, and the distinct statuses of
+    an order are gathered in one row.  They are combined map-side, so an order
+    with many status events shrinks early, and shuffled once, by the key of the
+    join.  The joined rows are then already distinct, with no shuffle after it.
     """
     o = orders.where(F.col("orderID").isNotNull()).select(
         "customerID", "offset", "orderDate", "orderID", "table", "partition"
     ).distinct()
-    s = statuses.where(F.col("orderID").isNotNull()).select("orderID", "status").distinct()
-    return o.join(s, "orderID").select(*BACKFILL_COLUMNS)
+    # In a struct, since collect_set leaves out plain NULLs.
+    s = statuses.where(F.col("orderID").isNotNull()).groupBy("orderID").agg(F.collect_set(F.struct("status")).alias("_statuses"))
+    return o.join(s, "orderID").select("*", F.inline("_statuses")).select(*BACKFILL_COLUMNS)
 
 
 def backfill_status_diff(tables: dict[str, DataFrame]) -> DataFrame:

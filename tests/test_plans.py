@@ -8,6 +8,7 @@ import re
 from orderlake.plans.approximate import sales_quantiles_by_product_line
 from orderlake.plans.dashboards import deal_size_mix, status_counts
 from orderlake.plans.entities import price_above_msrp_lines
+from orderlake.plans.maintenance import backfill_status
 from orderlake.plans.model import order_model
 from orderlake.plans.topics import landed_topic_reconcile, late_record_report, topic_lag
 from orderlake.session import prepare
@@ -37,6 +38,26 @@ def test_model_plan_prunes_and_reuses_partitioning(spark, sf_small):
     assert "BroadcastExchange" not in text
 
 
+def test_backfill_shuffles_statuses_once(spark, sf_small):
+    prepare(spark)
+    tables = read_raw(spark, sf_small)
+    text = formatted_plan(backfill_status(tables["raw_order"], tables["raw_orderstatus"]))
+    # Order rows shuffle to become distinct and for the join, statuses only for the join.
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 3
+
+
+def test_backfill_keeps_each_distinct_status(spark):
+    orders = spark.createDataFrame(
+        [("a", "c1", 5, None, 1, 0, "order")] * 2 + [("a", None, 5, "PAID", 2, 0, "order"), ("b", "c1", 6, None, 3, 0, "order"), (None, "c2", 7, None, 4, 0, "order")],
+        "orderID string, customerID string, orderDate bigint, status string, offset bigint, partition int, table string",
+    )
+    statuses = spark.createDataFrame(
+        [("a", "PAID")] * 50 + [("a", None), ("a", None), ("a", ""), (None, "PAID"), ("z", "PAID")], "orderID string, status string"
+    )
+    got = [(r.orderID, r.offset, r.customerID, r.status) for r in backfill_status(orders, statuses).collect()]
+    assert sorted(got, key=str) == sorted([("a", o, c, s) for o, c in ((1, "c1"), (2, None)) for s in ("PAID", None, "")], key=str)
+
+
 def test_building_a_report_starts_no_job(spark, sf_small):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("building", "reports that are not read")
