@@ -33,15 +33,13 @@ def latest_per_key(
     Rows with a NULL key are skipped.
     """
     ordering = F.struct(*[F.col(c) for c in order])
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_latest")
-    aggs = [picked]
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), ordering)
+    # Unpacked within the aggregate: adaptive execution broadcasts a side by its
+    # measured size only if no projection stands between it and the join.
+    aggs = [latest[c].alias(c) for c in columns]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    cols = [key] + [F.col(f"_latest.{c}").alias(c) for c in columns]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols)
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
 def earliest_per_key(

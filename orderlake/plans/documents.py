@@ -36,7 +36,8 @@ def order_documents(tables: dict[str, DataFrame]) -> DataFrame:
     )
     fields = ("product_id", "product_code", "product_line", "quantity", "price_each", "sales")
     return (
-        orders.join(lines, orders.orderID == lines.orderLineID, "left").join(history, "orderID", "left").join(customers, "customerID", "left")
+        # Customers first: their join may shuffle orders, which are small without their lists.
+        orders.join(customers, "customerID", "left").join(lines, F.col("orderID") == lines.orderLineID, "left").join(history, "orderID", "left")
         .select(
             F.col("orderID").alias("order_id"), F.col("customerID").alias("customer_id"), epoch_millis_to_timestamp("orderDate").alias("order_date"),
             F.col("customerName").alias("customer_name"), "country",

@@ -7,6 +7,7 @@ import re
 
 from orderlake.plans.approximate import sales_quantiles_by_product_line
 from orderlake.plans.dashboards import deal_size_mix, status_counts
+from orderlake.plans.documents import order_documents
 from orderlake.plans.entities import price_above_msrp_lines
 from orderlake.plans.maintenance import backfill_status
 from orderlake.plans.model import order_model
@@ -58,6 +59,15 @@ def test_backfill_keeps_each_distinct_status(spark):
     assert sorted(got, key=str) == sorted([("a", o, c, s) for o, c in ((1, "c1"), (2, None)) for s in ("PAID", None, "")], key=str)
 
 
+def test_order_documents_broadcast_small_tables(spark, sf_small):
+    prepare(spark)
+    documents = order_documents(read_raw(spark, sf_small))
+    documents.collect()
+    # Latest products and customers too, not only gathered lines and statuses.
+    final = formatted_plan(documents).split("Initial Plan")[0]
+    assert final.count("BroadcastHashJoin LeftOuter") == 4
+
+
 def test_building_a_report_starts_no_job(spark, sf_small):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("building", "reports that are not read")
